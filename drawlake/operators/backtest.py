@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 from drawlake.functions.subsets import nonempty_subsets
 from drawlake.operators.skew import lookup_join
 from drawlake.operators.tickets import pick_counts, valid_tickets
-from drawlake.plans.guards import bounded_values
+from drawlake.plans.guards import bounded_values, reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, NO_PB_LABEL, PB_LABEL, Rules
 
 # Subset sizes whose whole key space stays under this many keys are joined
@@ -174,13 +174,16 @@ def best_pattern(patterns: Column) -> Column:
 
 
 def _picks(tickets: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Valid tickets and their picks; the picks are checkpointed, since every
+    later step (size checks, hot keys, scoring) reads them."""
     valid = valid_tickets(tickets, rules)
-    return valid, pick_counts(valid)
+    return valid, reliable_checkpoint(pick_counts(valid))
 
 
 def _per_ticket(valid: DataFrame, picks: DataFrame, pick_results: DataFrame) -> DataFrame:
+    # pick_results has one row per pick, so the picks stand in for its size.
     return lookup_join(
-        valid, pick_results, ["white_sorted", "pb"], picks, "tickets", ["ticket_id"], "inner"
+        valid, pick_results, ["white_sorted", "pb"], picks, "tickets", ["ticket_id"], "inner", size_of=picks
     )
 
 

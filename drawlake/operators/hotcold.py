@@ -57,7 +57,7 @@ def _check_window(w: int) -> None:
 
 
 def hot_cold_window_sweep(
-    balls: DataFrame, windows: Iterable[int] = DASHBOARD_WINDOWS, pool: str = "white"
+    balls: DataFrame, windows: Iterable[int] = DASHBOARD_WINDOWS, pool: str = "white", weight: str | None = None
 ) -> DataFrame:
     """Hot/cold scores of one pool for several windows at once, tagged with ``window``.
 
@@ -70,7 +70,8 @@ def hot_cold_window_sweep(
     for w in windows:
         _check_window(w)
     schema = StructType([StructField("window", IntegerType())] + _SCORE_FIELDS)
-    pool_balls = balls.filter(pool_filter(pool)).select("draw_date", "number")
+    n_rows = F.sum(weight) if weight else F.count(F.lit(1))
+    pool_balls = balls.filter(pool_filter(pool)).select("draw_date", "number", *([weight] if weight else []))
     spark = balls.sparkSession
     distinct_draws = scalar(pool_balls.agg(F.count_distinct("draw_date").alias("d")), "d") or 0
     windows = [w for w in windows if w <= distinct_draws]
@@ -82,7 +83,7 @@ def hot_cold_window_sweep(
     per_rank = (
         pool_balls.join(F.broadcast(ranked), "draw_date")
         .groupBy("number", "rank")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(n_rows.alias("n"))
     )
     window_list = F.array(*[F.lit(w) for w in windows])
     recent = (
@@ -90,7 +91,7 @@ def hot_cold_window_sweep(
         .groupBy("number", "window")
         .agg(F.sum("n").alias("recent"))
     )
-    totals = pool_balls.groupBy("number").agg(F.count(F.lit(1)).alias("total"))
+    totals = pool_balls.groupBy("number").agg(n_rows.alias("total"))
     grid = totals.select("number", "total", F.explode(window_list).alias("window"))
     joined = grid.join(recent, ["number", "window"], "left")
     return joined.select(
@@ -105,11 +106,11 @@ def hot_cold_window_sweep(
     )
 
 
-def hot_cold_scores(balls: DataFrame, pool: str = "white", window: int = 100) -> DataFrame:
+def hot_cold_scores(balls: DataFrame, pool: str = "white", window: int = 100, weight: str | None = None) -> DataFrame:
     """Hot/cold scores of one pool and window, hottest first (ties by number)."""
     _check_window(window)
     return (
-        hot_cold_window_sweep(balls, [window], pool)
+        hot_cold_window_sweep(balls, [window], pool, weight)
         .select(*SCORE_COLUMNS)
         .orderBy(F.desc("score"), F.asc("number"))
     )

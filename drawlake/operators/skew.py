@@ -58,14 +58,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataF
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], weights: DataFrame | None,
                 weight: str, salt_by: list[str], how: str = "inner",
-                broadcast_rows: int = BROADCAST_ROWS, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                broadcast_rows: int = BROADCAST_ROWS, rows_per_task: int = ROWS_PER_TASK,
+                size_of: DataFrame | None = None) -> DataFrame:
     """Join facts to a lookup keyed by ``keys``: broadcast when proven small, else salt hot keys.
 
     ``weights`` (one row per key with the fact-row count ``weight``) names the
     hot keys; without it the join is a plain shuffle join left to adaptive
-    execution.
+    execution.  ``size_of`` is a cheaper table with as many rows as the
+    lookup, counted instead of it.
     """
-    if fits(lookup, broadcast_rows):
+    if fits(lookup if size_of is None else size_of, broadcast_rows):
         return facts.join(F.broadcast(lookup), keys, how)
     if weights is None:
         return facts.join(lookup, keys, how)

@@ -30,3 +30,15 @@ def scalar(df: DataFrame, column: str):
     """The value of ``column`` in a one-row aggregate."""
     row = df.select(column).first()
     return None if row is None else row[0]
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Lost executors then re-read the files instead of recomputing the plan.
+    Without a checkpoint folder (an ad hoc local session) the plan is
+    returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins at run time (broadcasting a side that
@@ -28,3 +30,18 @@ def build_session(master: str | None = None, app_name: str = "drawlake", **conf:
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None when unset."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh temporary folder.
+
+    A cluster session must name a shared folder in ``spark.checkpoint.dir``:
+    a machine-local folder would not survive the loss of that machine.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="drawlake-"))
+    return checkpoint_root(spark)
