@@ -55,10 +55,11 @@ def parse_numbers(col: Column, count: int = 6) -> Column:
     gives NULL.  Values are not range-checked.
     """
     text = F.translate(strip_whitespace(col), UNICODE_DIGITS_FROM, UNICODE_DIGITS_TO)
-    tokens = F.split(text, f"{WHITESPACE}+")
-    values = F.transform(tokens, lambda t: F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("int")))
-    ok = (F.size(tokens) == count) & F.forall(values, lambda v: v.isNotNull())
-    return F.when(col.isNotNull() & ok, values)
+    token = "[+-]?[0-9]+"
+    shape = f"^{token}(?:{WHITESPACE}+{token}){{{count - 1}}}$"
+    # A token beyond 32 bits becomes a NULL element, which rejects the text.
+    values = F.split(text, f"{WHITESPACE}+").try_cast("array<int>")
+    return F.when(text.rlike(shape) & (F.size(F.array_compact(values)) == count), values)
 
 
 # An ISO-8601 date or date-time: date alone, or date, 'T' or one space, hh:mm,
@@ -73,26 +74,32 @@ def parse_utc_timestamp(col: Column) -> Column:
     """An ISO-8601 text as a zone-less timestamp holding UTC, or NULL.
 
     A time with an offset is converted to UTC; one without is taken as UTC.
-    The result does not depend on the session time zone: components are read
-    with a regular expression and the offset is subtracted as an interval.
+    The result does not depend on the session time zone: one regular
+    expression validates the text, the fixed-position fields are cut out by
+    position, and the offset is subtracted as an interval.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, ISO_DATETIME, i)
-
     matched = col.rlike(ISO_DATETIME)
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4)).cast("int")
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5)).cast("int")
-    second = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    micros = F.substring(F.rpad(part(7), 6, "0"), 1, 6)
+    has_time = F.length(col) > 10
+    # After 'yyyy-MM-ddThh:mm' comes an optional ':ss', '.fraction' and offset.
+    rest = F.substring(col, 17, 64)
+    has_seconds = rest.startswith(":")
+    after_seconds = F.when(has_seconds, F.substring(rest, 4, 64)).otherwise(rest)
+    fraction = F.regexp_extract(after_seconds, r"^\.([0-9]+)", 1)
+    offset = F.regexp_extract(after_seconds, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
+
+    hour = F.when(has_time, number(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, number(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_seconds, F.substring(rest, 2, 2)).otherwise(F.lit("00"))
+    micros = F.substring(F.rpad(fraction, 6, "0"), 1, 6)
     seconds = F.concat(second, F.lit("."), micros).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
-    )
-    offset = part(8)
+    local = F.try_make_timestamp_ntz(number(1, 4), number(6, 2), number(9, 2), hour, minute, seconds)
+    signed = offset.rlike("^[+-]")
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(offset.rlike("^[+-]"), F.substring(offset, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(offset.rlike("^[+-]"), F.substring(offset, 5, 2).cast("int")).otherwise(F.lit(0))
+    off_h = F.when(signed, F.substring(offset, 2, 2).cast("int")).otherwise(F.lit(0))
+    off_m = F.when(signed, F.substring(offset, 5, 2).cast("int")).otherwise(F.lit(0))
     offset_ok = (off_h <= 23) & (off_m <= 59)
     utc = local - F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0))
     return F.when(matched & offset_ok, utc)

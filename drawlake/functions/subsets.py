@@ -1,28 +1,44 @@
 """Subsets of small number sets, as integer keys.
 
-A set of at most k numbers from 1..n, sorted, is encoded as the base-(n+1)
+A sorted set of at most k numbers from 1..n is encoded as the base-(n+1)
 number of its elements; the encoding is unique and keeps the subset size.
-Subsets are enumerated with a bit mask over the element positions, all in
-native array expressions.
+Subsets are enumerated from fixed index combinations of each possible set
+size, so every key is plain element access and arithmetic, which whole-stage
+code generation compiles (no per-row lambda functions).
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUBSET_TYPE = "array<struct<size:int,key:bigint>>"
+
 
 def subset_key(subset: Column, base: int) -> Column:
-    """The integer key of a sorted subset."""
+    """The integer key of a sorted subset held in an array column."""
     return F.aggregate(subset, F.lit(0).cast("long"), lambda acc, x: acc * F.lit(base) + x.cast("long"))
 
 
-def nonempty_subsets(sorted_set: Column, base: int) -> Column:
-    """Every non-empty subset of a sorted set, as structs (size, key)."""
+def _key_of(elements: list[Column], base: int) -> Column:
+    key = F.lit(0).cast("long")
+    for e in elements:
+        key = key * F.lit(base) + e.cast("long")
+    return key
+
+
+def nonempty_subsets(sorted_set: Column, base: int, max_size: int) -> Column:
+    """Every non-empty subset of a sorted set of at most ``max_size`` elements, as (size, key)."""
     n = F.size(sorted_set)
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), n).cast("int") - 1)
-    subsets = F.transform(
-        masks, lambda m: F.filter(sorted_set, lambda x, i: m.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0)
-    )
-    pairs = F.transform(subsets, lambda s: F.struct(F.size(s).alias("size"), subset_key(s, base).alias("key")))
-    return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<size:int,key:bigint>>"))
+    result = F.array().cast(SUBSET_TYPE)
+    for size in range(max_size, 0, -1):
+        items = [F.get(sorted_set, i) for i in range(size)]
+        subsets = [
+            F.struct(F.lit(len(c)).alias("size"), _key_of([items[i] for i in c], base).alias("key"))
+            for r in range(1, size + 1)
+            for c in combinations(range(size), r)
+        ]
+        result = F.when(n == size, F.array(*subsets)).otherwise(result)
+    return result

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawlake.operators import approx, audit, backtest, clean, frequency, hotcold, matching, snapshot, tickets
 from drawlake.plans import exports, load, refresh, reports, ticket_jobs
+from drawlake.plans.guards import reliable_checkpoint
 from drawlake.session import ensure_checkpoint_dir
 from drawlake.sources import health, pages
 from drawlake.sources.tables import read_draw_pages, read_draw_records, read_tickets, scan_ordered_page, table_path
@@ -52,6 +53,18 @@ def _balls(spark: SparkSession, folder: str) -> DataFrame:
     return clean.explode_numbers(_draws(spark, folder))
 
 
+def _draws_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned draws written once to the checkpoint folder, for jobs that read them in several passes."""
+    ensure_checkpoint_dir(spark)
+    return reliable_checkpoint(_draws(spark, folder))
+
+
+def _balls_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Ball rows written once to the checkpoint folder, for jobs that read them in several passes."""
+    ensure_checkpoint_dir(spark)
+    return reliable_checkpoint(_balls(spark, folder))
+
+
 # Sources and cleaning.
 def scan_ordered_page_job(spark, folder):
     return scan_ordered_page(_raw(spark, folder), limit=5000, offset=200)
@@ -111,7 +124,7 @@ def monthly_number_counts_job(spark, folder):
 
 
 def frequency_heatmap_job(spark, folder):
-    return frequency.frequency_heatmap(_balls(spark, folder), "white")
+    return frequency.frequency_heatmap(_balls_once(spark, folder), "white")
 
 
 def monthly_draw_totals_job(spark, folder):
@@ -135,7 +148,7 @@ def top_bottom_numbers_job(spark, folder):
 
 
 def top_bottom_trends_job(spark, folder):
-    return frequency.top_bottom_trends(_balls(spark, folder), 5, 1)
+    return frequency.top_bottom_trends(_balls_once(spark, folder), 5, 1)
 
 
 def recent_draws_job(spark, folder):
@@ -151,31 +164,31 @@ def latest_draw_summary_job(spark, folder):
 
 
 def hot_cold_scores_job(spark, folder):
-    return hotcold.hot_cold_scores(_balls(spark, folder), "white", 100)
+    return hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100)
 
 
 def hot_cold_both_pools_job(spark, folder):
-    return hotcold.hot_cold_both_pools(_balls(spark, folder), 100)
+    return hotcold.hot_cold_both_pools(_balls_once(spark, folder), 100)
 
 
 def hot_cold_window_sweep_job(spark, folder):
-    return hotcold.hot_cold_window_sweep(_balls(spark, folder), hotcold.DASHBOARD_WINDOWS, "white")
+    return hotcold.hot_cold_window_sweep(_balls_once(spark, folder), hotcold.DASHBOARD_WINDOWS, "white")
 
 
 def walk_forward_hot_cold_job(spark, folder):
-    return hotcold.walk_forward_hot_cold(_balls(spark, folder), 100, "white")
+    return hotcold.walk_forward_hot_cold(_balls_once(spark, folder), 100, "white")
 
 
 def hottest_coldest_job(spark, folder):
-    return hotcold.hottest_coldest(hotcold.hot_cold_scores(_balls(spark, folder), "white", 100), 10)
+    return hotcold.hottest_coldest(hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100), 10)
 
 
 def strongest_signals_job(spark, folder):
-    return hotcold.strongest_signals(hotcold.hot_cold_scores(_balls(spark, folder), "white", 100), 60)
+    return hotcold.strongest_signals(hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100), 60)
 
 
 def hot_cold_report_job(spark, folder):
-    return reports.hot_cold_report(_balls(spark, folder), "white", 100, 10, 60)
+    return reports.hot_cold_report(_balls_once(spark, folder), "white", 100, 10, 60)
 
 
 def approx_distinct_draws_per_month_job(spark, folder):
@@ -216,43 +229,43 @@ def approx_distinct_picks_job(spark, folder):
 
 
 def match_exact_job(spark, folder):
-    return matching.match_exact(_tickets(spark, folder), _draws(spark, folder))
+    return matching.match_exact(_tickets(spark, folder), _draws_once(spark, folder))
 
 
 def ticket_match_counts_job(spark, folder):
-    return matching.ticket_match_counts(_tickets(spark, folder), _draws(spark, folder))
+    return matching.ticket_match_counts(_tickets(spark, folder), _draws_once(spark, folder))
 
 
 def latest_draw_ticket_patterns_job(spark, folder):
-    return matching.latest_draw_ticket_patterns(_tickets(spark, folder), _draws(spark, folder))
+    return matching.latest_draw_ticket_patterns(_tickets(spark, folder), _draws_once(spark, folder))
 
 
 def backtest_best_match_job(spark, folder):
-    return backtest.backtest_best_match(_tickets(spark, folder), _draws(spark, folder), 365)
+    return backtest.backtest_best_match(_tickets(spark, folder), _draws_once(spark, folder), 365)
 
 
 def backtest_full_history_job(spark, folder):
-    return backtest.backtest_best_match(_tickets(spark, folder), _draws(spark, folder), None)
+    return backtest.backtest_best_match(_tickets(spark, folder), _draws_once(spark, folder), None)
 
 
 def best_match_distribution_job(spark, folder):
-    return backtest.best_match_distribution(_tickets(spark, folder), _draws(spark, folder), 365)
+    return backtest.best_match_distribution(_tickets(spark, folder), _draws_once(spark, folder), 365)
 
 
 def approx_best_match_distribution_job(spark, folder):
-    return approx.approx_best_match_distribution(_tickets(spark, folder), _draws(spark, folder), 365)
+    return approx.approx_best_match_distribution(_tickets(spark, folder), _draws_once(spark, folder), 365)
 
 
 def ticket_pattern_counts_job(spark, folder):
-    return backtest.ticket_pattern_counts(_tickets(spark, folder), _draws(spark, folder), 365)
+    return backtest.ticket_pattern_counts(_tickets(spark, folder), _draws_once(spark, folder), 365)
 
 
 def match_pattern_audit_job(spark, folder):
-    return backtest.match_pattern_audit(_tickets(spark, folder), _draws(spark, folder), 365)
+    return backtest.match_pattern_audit(_tickets(spark, folder), _draws_once(spark, folder), 365)
 
 
 def pattern_audit_full_history_job(spark, folder):
-    return backtest.match_pattern_audit(_tickets(spark, folder), _draws(spark, folder), None)
+    return backtest.match_pattern_audit(_tickets(spark, folder), _draws_once(spark, folder), None)
 
 
 # Stored tables and exports.
@@ -296,7 +309,7 @@ def backtest_ticket_table_job(spark, folder):
 
 
 def dashboard_refresh_job(spark, folder):
-    return reports.dashboard_refresh(_draws(spark, folder), work_dir(spark, "dashboard_refresh"))
+    return reports.dashboard_refresh(_draws_once(spark, folder), work_dir(spark, "dashboard_refresh"))
 
 
 # Streams: each run processes everything landed so far, then stops.

@@ -78,7 +78,7 @@ def draw_subset_counts(window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         F.count(F.lit(1)).alias("n")
     )
     per_pb = (
-        shapes.select(F.explode(nonempty_subsets(F.col("wset"), base)).alias("s"), "pb", "n")
+        shapes.select(F.explode(nonempty_subsets(F.col("wset"), base, rules.picks)).alias("s"), "pb", "n")
         .groupBy(F.col("s.size").alias("size"), F.col("s.key").alias("key"), "pb")
         .agg(F.sum("n").alias("n"))
     )
@@ -117,7 +117,7 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
     counts = draw_subset_counts(window, rules)
     total_rows, bonus_rows = _window_bonus_counts(window, rules)
     subs = picks.select(
-        "white_sorted", "pb", "tickets", F.explode(nonempty_subsets(F.col("white_sorted"), base)).alias("s")
+        "white_sorted", "pb", "tickets", F.explode(nonempty_subsets(F.col("white_sorted"), base, k)).alias("s")
     ).select("white_sorted", "pb", "tickets", F.col("s.size").alias("size"), F.col("s.key").alias("key"))
 
     small = _small_sizes(rules)

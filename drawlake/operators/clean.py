@@ -39,14 +39,19 @@ def coerce_draw_fields(raw: DataFrame) -> DataFrame:
 
 
 def with_parsed_fields(raw: DataFrame) -> DataFrame:
-    """The raw record plus ``draw_ts``, ``multiplier_num`` and ``nums``."""
-    return raw.withColumns(
-        {
-            "draw_ts": parse_utc_timestamp(F.col("draw_date")),
-            "multiplier_num": parse_decimal(F.col("multiplier")),
-            "nums": parse_numbers(F.col("winning_numbers")),
-        }
+    """The raw record plus ``draw_ts``, ``multiplier_num`` and ``nums``.
+
+    The three parsed values come out of a one-element ``inline``: the
+    generator is a barrier the optimizer does not inline through, so each
+    text is parsed once per record even though later filters and
+    projections use the parsed values several times.
+    """
+    parsed = F.struct(
+        parse_utc_timestamp(F.col("draw_date")).alias("draw_ts"),
+        parse_decimal(F.col("multiplier")).alias("multiplier_num"),
+        parse_numbers(F.col("winning_numbers")).alias("nums"),
     )
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def rejection_reason() -> Column:
