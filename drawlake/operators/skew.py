@@ -24,13 +24,14 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
 
-def hot_keys(weights: DataFrame, keys: list[str], weight: str, rows_per_task: int = ROWS_PER_TASK,
+def hot_keys(weights: DataFrame, keys: list[str], weight: str, rows_per_task: int | None = None,
              max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys whose fact-row count exceeds ``rows_per_task``, with how many salts each needs.
 
     ``weights`` has one row per key and the number of fact rows holding it.
     At most ``max_hot`` keys are returned, the heaviest first.
     """
+    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
     salts = F.least(F.ceil(F.col(weight) / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
     return (
         weights.filter(F.col(weight) > rows_per_task)
@@ -58,7 +59,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataF
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], weights: DataFrame | None,
                 weight: str, salt_by: list[str], how: str = "inner",
-                broadcast_rows: int = BROADCAST_ROWS, rows_per_task: int = ROWS_PER_TASK,
+                broadcast_rows: int | None = None, rows_per_task: int | None = None,
                 size_of: DataFrame | None = None) -> DataFrame:
     """Join facts to a lookup keyed by ``keys``: broadcast when proven small, else salt hot keys.
 
@@ -67,6 +68,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], weights: D
     execution.  ``size_of`` is a cheaper table with as many rows as the
     lookup, counted instead of it.
     """
+    broadcast_rows = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     if fits(lookup if size_of is None else size_of, broadcast_rows):
         return facts.join(F.broadcast(lookup), keys, how)
     if weights is None:
