@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 SUBSET_TYPE = "array<struct<size:int,key:bigint>>"
 
 
-def subset_key(subset: Column, base: int) -> Column:
-    """The integer key of a sorted subset held in an array column."""
-    return F.aggregate(subset, F.lit(0).cast("long"), lambda acc, x: acc * F.lit(base) + x.cast("long"))
+def subset_key(subset: Column, base: int, size: int) -> Column:
+    """The integer key of a sorted set of exactly ``size`` numbers held in an array column."""
+    return _key_of([F.get(subset, i) for i in range(size)], base)
 
 
 def _key_of(elements: list[Column], base: int) -> Column:

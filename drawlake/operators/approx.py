@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drawlake.operators.backtest import best_pattern, distribution_from_best, draw_window, pick_patterns
+from drawlake.operators.backtest import best_pattern, distribution_from_best, draw_window, pick_patterns, pick_table
 from drawlake.functions.subsets import subset_key
 from drawlake.operators.clean import pool_filter
-from drawlake.operators.tickets import failed_rule, pick_counts, valid_tickets
+from drawlake.operators.tickets import failed_rule, valid_tickets
 from drawlake.plans.guards import scalar
 from drawlake.rules import DEFAULT_RULES, Rules
 
@@ -96,7 +96,7 @@ def approx_popular_picks(tickets: DataFrame, share: float = 0.01, delta: float =
     above it; picks are reported when the estimate reaches ``share``.
     """
     base, bonus_base = rules.white_pool + 1, rules.bonus_pool + 1
-    key = subset_key(F.col("white_sorted"), base) * F.lit(bonus_base) + F.col("pb")
+    key = subset_key(F.col("white_sorted"), base, rules.picks) * F.lit(bonus_base) + F.col("pb")
     valid = valid_tickets(tickets, rules).select(key.alias("key"))
     local = valid.mapInPandas(_local_heavy_hitters(delta), "key long, tickets long")
     merged = local.groupBy("key").agg(F.sum("tickets").alias("tickets"))
@@ -130,7 +130,7 @@ def approx_best_match_distribution(tickets: DataFrame, draws: DataFrame, n: int
     buckets = 1 << 20
     keep = buckets if count <= sample_size else max(1, int(buckets * sample_size / count))
     sample = valid.filter(F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)) < keep)
-    scored = pick_patterns(pick_counts(sample), draw_window(draws, n), rules)
+    scored = pick_patterns(pick_table(sample, rules), draw_window(draws, n), rules)
     best = scored.select(best_pattern(F.col("patterns")).alias("b"), "tickets").select(
         F.col("b.white_matches").alias("white_matches"), F.col("b.pb_match").alias("pb_match"), "tickets"
     )

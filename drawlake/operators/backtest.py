@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drawlake.functions.subsets import nonempty_subsets
+from drawlake.functions.subsets import nonempty_subsets, subset_key
 from drawlake.operators.skew import lookup_join
-from drawlake.operators.tickets import pick_counts, valid_tickets
+from drawlake.operators.tickets import valid_tickets
 from drawlake.plans.guards import bounded_values, reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, NO_PB_LABEL, PB_LABEL, Rules
 
@@ -106,19 +106,37 @@ def _inverted(a: list[Column], j: int, k: int) -> Column:
     return expr
 
 
+def pick_key(rules: Rules = DEFAULT_RULES) -> F.Column:
+    """A valid pick (sorted whites, bonus) as one integer: whites as base-(n+1) digits, then the bonus."""
+    return subset_key(F.col("white_sorted"), rules.white_pool + 1, rules.picks) * F.lit(rules.bonus_pool + 1) + F.col("pb")
+
+
+def pick_table(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct valid picks keyed by ``pick_key``, with their ticket counts.
+
+    A numeric key groups and joins faster than the whites array; the
+    aggregation combines map-side, so a pick held by a large share of all
+    tickets never reaches one task as raw rows.
+    """
+    return valid.groupBy(pick_key(rules).alias("pick_key")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.first("white_sorted").alias("white_sorted"), F.first("pb").alias("pb")
+    )
+
+
 def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each pick, how many window rows give each of the 2 (k + 1) patterns.
 
-    ``picks`` has white_sorted (k distinct whites in range), pb and tickets.
-    Adds ``patterns``: an array of (white_matches, pb_match, pairs), best
-    pattern first, covering every pattern (pairs may be 0).
+    ``picks`` has pick_key, white_sorted (k distinct whites in range), pb and
+    tickets.  Returns pick_key, tickets and ``patterns``: an array of
+    (white_matches, pb_match, pairs), best pattern first, covering every
+    pattern (pairs may be 0).
     """
     k, base = rules.picks, rules.white_pool + 1
     counts = draw_subset_counts(window, rules)
     total_rows, bonus_rows = _window_bonus_counts(window, rules)
     subs = picks.select(
-        "white_sorted", "pb", "tickets", F.explode(nonempty_subsets(F.col("white_sorted"), base, k)).alias("s")
-    ).select("white_sorted", "pb", "tickets", F.col("s.size").alias("size"), F.col("s.key").alias("key"))
+        "pick_key", "pb", "tickets", F.explode(nonempty_subsets(F.col("white_sorted"), base, k)).alias("s")
+    ).select("pick_key", "pb", "tickets", F.col("s.size").alias("size"), F.col("s.key").alias("key"))
 
     small = _small_sizes(rules)
     small_counts = counts.filter(F.col("size").isin(small)) if small else counts.limit(0)
@@ -129,7 +147,7 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
     # A large subset is shared by few picks, so this join has no hot key.
     joined = joined.unionByName(lookup_join(large_subs, large_counts, ["size", "key"], None, "", [], "left"))
 
-    per_pick = joined.groupBy("white_sorted", "pb", "tickets").agg(
+    per_pick = joined.groupBy("pick_key", "pb", "tickets").agg(
         *[
             F.sum(F.when(F.col("size") == s, F.coalesce(F.col("total"), F.lit(0)))).alias(f"a{s}")
             for s in range(1, k + 1)
@@ -161,7 +179,7 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
                 (_inverted(a, w, k) - hit).alias("pairs"),
             )
         )
-    return per_pick.select("white_sorted", "pb", "tickets", F.array(*items).alias("patterns"))
+    return per_pick.select("pick_key", "tickets", F.array(*items).alias("patterns"))
 
 
 def best_pattern(patterns: Column) -> Column:
@@ -174,16 +192,18 @@ def best_pattern(patterns: Column) -> Column:
 
 
 def _picks(tickets: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Valid tickets and their picks; the picks are checkpointed, since every
-    later step (size checks, hot keys, scoring) reads them."""
-    valid = valid_tickets(tickets, rules)
-    return valid, reliable_checkpoint(pick_counts(valid))
+    """Valid tickets (with their pick key) and their picks; the picks are
+    checkpointed, since every later step (size checks, hot keys, scoring)
+    reads them."""
+    valid = valid_tickets(tickets, rules).withColumn("pick_key", pick_key(rules))
+    return valid, reliable_checkpoint(pick_table(valid, rules))
 
 
 def _per_ticket(valid: DataFrame, picks: DataFrame, pick_results: DataFrame) -> DataFrame:
     # pick_results has one row per pick, so the picks stand in for its size.
     return lookup_join(
-        valid, pick_results, ["white_sorted", "pb"], picks, "tickets", ["ticket_id"], "inner", size_of=picks
+        valid.select("ticket_id", "pick_key"), pick_results, ["pick_key"], picks.select("pick_key", "tickets"),
+        "tickets", ["ticket_id"], "inner", size_of=picks,
     )
 
 
@@ -192,7 +212,7 @@ def backtest_best_match(tickets: DataFrame, draws: DataFrame, n: int | None = 36
     """Each valid ticket's best (white_matches, pb_match) over the latest ``n`` draws (``None``: all)."""
     valid, picks = _picks(tickets, rules)
     scored = pick_patterns(picks, draw_window(draws, n), rules)
-    best = scored.select("white_sorted", "pb", best_pattern(F.col("patterns")).alias("best"))
+    best = scored.select("pick_key", best_pattern(F.col("patterns")).alias("best"))
     return _per_ticket(valid, picks, best).select(
         "ticket_id", F.col("best.white_matches").alias("white_matches"), F.col("best.pb_match").alias("pb_match")
     )
@@ -203,7 +223,7 @@ def ticket_pattern_counts(tickets: DataFrame, draws: DataFrame, n: int | None =
     """Per valid ticket and reached pattern, how many window rows give it."""
     valid, picks = _picks(tickets, rules)
     scored = pick_patterns(picks, draw_window(draws, n), rules).select(
-        "white_sorted", "pb", F.filter("patterns", lambda p: p["pairs"] > 0).alias("patterns")
+        "pick_key", F.filter("patterns", lambda p: p["pairs"] > 0).alias("patterns")
     )
     return _per_ticket(valid, picks, scored).select("ticket_id", F.explode("patterns").alias("p")).select(
         "ticket_id",

@@ -116,3 +116,33 @@ def pick_number_popularity(tickets: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return per_number.select(
         "is_powerball", "number", "tickets", (F.lit(100.0) * F.col("tickets") / total).alias("share_pct")
     )
+
+
+# First failed rule of each distinct ticket, in DuckDB SQL, for tests.
+_FAILED_RULE_SQL = """
+WITH t AS (SELECT DISTINCT ON (ticket_id) ticket_id, white, pb FROM tickets)
+SELECT ticket_id, white, pb,
+       CASE
+         WHEN white IS NULL OR len(white) <> 5 THEN 'five_whites'
+         WHEN len(list_distinct(list_filter(white, lambda x: x IS NOT NULL)))
+              <> len(list_filter(white, lambda x: x IS NOT NULL)) THEN 'distinct_whites'
+         WHEN NOT list_bool_and(list_transform(white, lambda x: coalesce(x BETWEEN 1 AND 69, false))) THEN 'white_range'
+         WHEN pb IS NULL OR pb NOT BETWEEN 1 AND 26 THEN 'bonus_range'
+       END AS failed_rule
+FROM t
+"""
+
+TICKET_REJECTIONS_BY_RULE_SQL = f"""
+SELECT failed_rule, count(*)::BIGINT AS tickets
+FROM ({_FAILED_RULE_SQL})
+WHERE failed_rule IS NOT NULL
+GROUP BY failed_rule
+"""
+
+SHARED_PICKS_SQL = f"""
+SELECT list_sort(white) AS white_sorted, pb, count(*)::BIGINT AS tickets
+FROM ({_FAILED_RULE_SQL})
+WHERE failed_rule IS NULL
+GROUP BY list_sort(white), pb
+HAVING count(*) >= 2
+"""

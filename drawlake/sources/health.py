@@ -20,3 +20,14 @@ def source_health_check(raw: DataFrame) -> DataFrame:
             F.bool_or(F.col("draw_date").isNotNull() & F.col("winning_numbers").isNotNull()), F.lit(False)
         ).alias("has_complete_row"),
     )
+
+
+# The same check in DuckDB SQL over the landed records, for tests.
+SOURCE_HEALTH_CHECK_SQL = """
+SELECT count(*)::BIGINT AS rows,
+       count(draw_date)::BIGINT AS with_draw_date,
+       count(winning_numbers)::BIGINT AS with_winning_numbers,
+       count(multiplier)::BIGINT AS with_multiplier,
+       coalesce(bool_or(draw_date IS NOT NULL AND winning_numbers IS NOT NULL), false) AS has_complete_row
+FROM draw_records
+"""
