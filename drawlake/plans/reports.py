@@ -12,6 +12,7 @@ from drawlake.operators.frequency import frequency_heatmap, top_bottom_numbers,
 from drawlake.operators.hotcold import hot_cold_scores, hottest_coldest, strongest_signals
 from drawlake.operators.matching import latest_draw_summary
 from drawlake.plans.exports import export_draws_csv, export_long_csv
+from drawlake.plans.guards import reliable_checkpoint
 
 
 def hot_cold_report(balls: DataFrame, pool: str = "white", window: int = 100, k: int = 10,
@@ -23,7 +24,7 @@ def hot_cold_report(balls: DataFrame, pool: str = "white", window: int = 100, k:
     ``rank`` orders the rows within a section.  The scores are computed once
     and the three slices read the small score table (one row per number).
     """
-    scores = hot_cold_scores(balls, pool, window).persist(StorageLevel.MEMORY_AND_DISK)
+    scores = reliable_checkpoint(hot_cold_scores(balls, pool, window))
     everything = scores.select(
         F.lit("all").alias("section"),
         F.row_number().over(Window.orderBy(F.desc("score"), F.asc("number"))).cast("int").alias("rank"),
