@@ -14,7 +14,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 # Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 SEPARATOR = np.zeros(256, dtype=bool)

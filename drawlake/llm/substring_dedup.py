@@ -21,7 +21,6 @@ one document stay.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -35,8 +34,8 @@ from drawlake.llm.tables import read
 
 WIDTH = 13
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-BATCH_WINDOWS = 2_000_000
-RANGE_BYTES = 12_000_000
+BATCH_WINDOWS = 1_000_000
+RANGE_BYTES = 8_000_000
 
 PACKED = "hash_range int, doc_ids binary, counts binary, hashes binary, settled boolean"
 
