@@ -9,7 +9,8 @@ How the counting scales: a map task first settles what it can among its own
 documents and sends on only one document per distinct window, so a passage found
 in a third of all documents reaches the counting task once per map batch.  The
 hashes travel packed, one row per batch and hash range, and each range is sized
-to fit a task.  What returns is the list of repeated hashes per document.
+to fit a task.  The repeated hashes return packed by range of documents and
+are then dealt out to each document.
 
 Windows are equal when their 64-bit hashes are; about n**2 / 2**62 of n windows
 are taken for repeated by accident.
@@ -29,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlake.llm.hashing import blocks, windows, word_hashes
+from drawlake.llm.hashing import blocks, mix, windows, word_hashes
 from drawlake.llm.tables import read
 
 WIDTH = 13
@@ -37,7 +38,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BATCH_WINDOWS = 1_000_000
 RANGE_BYTES = 8_000_000
 
-PACKED = "hash_range int, doc_ids binary, counts binary, hashes binary, settled boolean"
+PACKED = "place int, doc_ids binary, counts binary, hashes binary, settled boolean"
 
 
 def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
@@ -57,12 +58,16 @@ def _split_by_first(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return hashes[first], ids[first], hashes[~first], ids[~first]
 
 
-def _pack(hashes: np.ndarray, ids: np.ndarray, ranges: int, settled: bool) -> Iterator[tuple]:
-    """One row per hash range, its hashes in the order of their documents.
+def _range_of(values: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of ``ranges`` equal parts of the 64-bit numbers each value lies in."""
+    return ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def _pack(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray, settled: bool) -> Iterator[tuple]:
+    """One row per place, its hashes in the order of their documents.
 
     The leading byte of a hash is nearly given by its range, so seven are sent.
     """
-    place = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     order = np.lexsort((ids, place))
     hashes, ids, place = hashes[order], ids[order], place[order]
     cuts = np.flatnonzero(_first_of_runs(place)) if len(place) else []
@@ -73,6 +78,10 @@ def _pack(hashes: np.ndarray, ids: np.ndarray, ranges: int, settled: bool) -> It
         yield int(place[begin]), ids[begin:end][at].astype("<i8").tobytes(), counts.tobytes(), low.tobytes(), settled
 
 
+def _packed_frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["place", "doc_ids", "counts", "hashes", "settled"])
+
+
 def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
     low = np.frombuffer(row.hashes, dtype=np.uint8).reshape(-1, 7)
     hashes = np.zeros((len(low), 8), dtype=np.uint8)
@@ -86,8 +95,8 @@ def _packed_windows(batches: Iterator[pd.DataFrame], width: int, ranges: int) ->
     def packed(found: list) -> pd.DataFrame:
         hashes, ids = (np.concatenate(x) for x in zip(*found, strict=True))
         kept_hashes, kept_ids, repeated, repeated_ids = _split_by_first(hashes, ids)
-        rows = [*_pack(kept_hashes, kept_ids, ranges, False), *_pack(repeated, repeated_ids, ranges, True)]
-        return pd.DataFrame(rows, columns=["hash_range", "doc_ids", "counts", "hashes", "settled"])
+        kept = _pack(kept_hashes, kept_ids, _range_of(kept_hashes, ranges), False)
+        return _packed_frame([*kept, *_pack(repeated, repeated_ids, _range_of(repeated, ranges), True)])
 
     found, size = [], 0
     for batch in batches:
@@ -104,33 +113,37 @@ def _packed_windows(batches: Iterator[pd.DataFrame], width: int, ranges: int) ->
         yield packed(found)
 
 
-def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated windows of one hash range: per document, the hashes seen in an earlier one."""
+def _repeated(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """The windows of one hash range seen in an earlier document, packed by range of documents."""
     settled = [_unpack(r) for r in rows[rows["settled"]].itertuples()]
     hashes, ids = (np.concatenate(x) for x in zip(*(_unpack(r) for r in rows[~rows["settled"]].itertuples()), strict=True))
     _, _, hashes, ids = _split_by_first(hashes, ids)
     hashes, ids = (np.concatenate([x, *(s[i] for s in settled)]) for i, x in enumerate((hashes, ids)))
+    return _packed_frame(list(_pack(hashes, ids, _range_of(mix(ids.astype(np.uint64)), ranges), True)))
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a range, with all its repeated windows."""
+    hashes, ids = (np.concatenate(x) for x in zip(*map(_unpack, rows.itertuples()), strict=True))
     order = np.argsort(ids, kind="stable")
     hashes, ids = hashes[order].astype("<u8"), ids[order]
-    cuts = np.flatnonzero(_first_of_runs(ids)) if len(ids) else np.zeros(0, dtype=np.int64)
-    ends = [*cuts[1:], len(ids)] if len(cuts) else []
-    return pd.DataFrame(
-        {"doc_id": ids[cuts], "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]}
-    )
+    cuts = np.flatnonzero(_first_of_runs(ids))
+    ends = np.append(cuts[1:], len(ids))
+    return pd.DataFrame({"doc_id": ids[cuts], "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]})
 
 
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document, the hashes of its windows that an earlier document also has.
 
-    Columns: doc_id, hashes (packed 56-bit hashes, one binary per hash range).
+    Columns: doc_id, hashes (packed 56-bit hashes).
     """
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
     packed = texts.mapInPandas(lambda batches: _packed_windows(batches, width, ranges), PACKED)
-    found = packed.groupBy("hash_range").applyInPandas(_repeated, "doc_id long, hashes binary")
-    return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
+    found = packed.groupBy("place").applyInPandas(lambda rows: _repeated(rows, ranges), PACKED)
+    return found.groupBy("place").applyInPandas(_by_document, "doc_id long, hashes binary")
 
 
 def covered_words(text: str, repeated: np.ndarray, width: int) -> np.ndarray:
@@ -151,7 +164,7 @@ def _without_repeats(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd
             words = WORD.findall(text or "")
             total.append(len(words))
             if hashes is not None and words:
-                covered = covered_words(text, np.frombuffer(b"".join(hashes), dtype="<u8"), width)
+                covered = covered_words(text, np.frombuffer(hashes, dtype="<u8"), width)
                 words = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone]
             removed.append(total[-1] - len(words))
             kept.append(" ".join(words))
