@@ -46,7 +46,7 @@ class TokenIds:
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pieces = regex.compile(pattern).findall
+        self.cut = regex.compile(pattern).sub
         special = [re.escape(token["content"]) for token in settings["added_tokens"]]
         # Characters whose lower case depends on their place or is two characters.
         self.unusual = re.compile("|".join([*special, "[Σİ]"]), re.IGNORECASE).search
@@ -62,30 +62,27 @@ class TokenIds:
             if piece not in (token["content"] for token in settings["added_tokens"]):
                 # A line break, which no piece of text holds, stands for the word's end.
                 ranks[bytes(symbols[c] for c in body) + b"\n" * (body != piece)] = number
-        self.word_end = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        self.word_end[[number for piece, number in ranks.items() if piece.endswith(b"\n") and len(piece) > 1]] = True
+        self.between = ranks[b"\n"]  # a line break alone separates words
         self.known: dict[str, bytes] = {}
-        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n|\n", mergeable_ranks=ranks, special_tokens={})
 
     def _exact(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn(self, new: set[str]) -> None:
         """Encode new words; a full table starts again, which bounds its memory."""
-        words, pieces, counts = [], [], []
-        for word in new:
-            if self.unusual(word) or not (word.isascii() or unicodedata.is_normalized("NFC", word)):
-                self.known[word] = self._exact(word)
-            else:
-                found = self.pieces(word.lower())
-                words.append(word)
-                pieces += found
-                counts.append(len(found))
-        if words:
-            ids = self.merges.encode_to_numpy("\n".join([*pieces, ""])).astype("<u4")
-            ends = np.append(0, 4 * (np.flatnonzero(self.word_end[ids]) + 1))[np.cumsum(counts)].tolist()
+        words = "\n".join(new)
+        if self.unusual(words) or not unicodedata.is_normalized("NFC", words):
+            odd = {w for w in new if self.unusual(w) or not unicodedata.is_normalized("NFC", w)}
+            self.known.update((word, self._exact(word)) for word in odd)
+            new = new - odd
+            words = "\n".join(new)
+        if new:
+            ids = self.merges.encode_to_numpy(self.cut(r"\g<0>\n", words.lower()) + "\n").astype("<u4")
+            ends = np.flatnonzero(ids == self.between) * 4
             packed = ids.tobytes()
-            self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+            slices = map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())
+            self.known.update(zip(new, map(packed.__getitem__, slices), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, packed little-endian."""
