@@ -63,10 +63,11 @@ def parse_numbers(col: Column, count: int = 6) -> Column:
 
 
 # An ISO-8601 date or date-time: date alone, or date, 'T' or one space, hh:mm,
-# optional :ss and fraction, optional 'Z' or +hh:mm / -hh:mm.
+# optional :ss and fraction, optional 'Z' or +hh:mm / -hh:mm, and nothing after it
+# (\z, unlike $, does not pass over a closing line break).
 ISO_DATETIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
@@ -88,18 +89,18 @@ def parse_utc_timestamp(col: Column) -> Column:
     offset = F.regexp_extract(after_seconds, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
 
     def number(start: int, length: int) -> Column:
-        return F.substring(col, start, length).cast("int")
+        return F.substring(col, start, length).try_cast("int")
 
     hour = F.when(has_time, number(12, 2)).otherwise(F.lit(0))
     minute = F.when(has_time, number(15, 2)).otherwise(F.lit(0))
     second = F.when(has_seconds, F.substring(rest, 2, 2)).otherwise(F.lit("00"))
     micros = F.substring(F.rpad(fraction, 6, "0"), 1, 6)
-    seconds = F.concat(second, F.lit("."), micros).cast("decimal(8,6)")
+    seconds = F.concat(second, F.lit("."), micros).try_cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(number(1, 4), number(6, 2), number(9, 2), hour, minute, seconds)
     signed = offset.rlike("^[+-]")
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(signed, F.substring(offset, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(signed, F.substring(offset, 5, 2).cast("int")).otherwise(F.lit(0))
+    off_h = F.when(signed, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(signed, F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
     offset_ok = (off_h <= 23) & (off_m <= 59)
     utc = local - F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0))
     return F.when(matched & offset_ok, utc)
@@ -117,4 +118,5 @@ def parse_decimal(col: Column) -> Column:
 
 def year_month(ts: Column) -> Column:
     """The yyyy-MM month label of a zone-less UTC timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    # Formatting functions would pass through the session time zone; the text does not.
+    return F.substring(ts.cast("string"), 1, 7)

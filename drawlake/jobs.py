@@ -127,6 +127,11 @@ def frequency_heatmap_job(spark, folder):
     return frequency.frequency_heatmap(_balls_once(spark, folder), "white")
 
 
+def frequency_matrix_job(spark, folder):
+    """The heat map with one column per white number."""
+    return frequency.frequency_matrix(_balls_once(spark, folder), "white")
+
+
 def monthly_draw_totals_job(spark, folder):
     return frequency.monthly_draw_totals(_balls(spark, folder), "white")
 

@@ -15,10 +15,8 @@ from pyspark.sql.window import Window
 from drawlake.operators.clean import pool_filter
 from drawlake.plans.guards import bounded_values
 
-# Largest number axis a frequency matrix may have; the axis is the set of
-# distinct numbers of one pool, so a larger one means the input is not a draw
-# history of a number game.
-MAX_NUMBER_AXIS = 10_000
+# Most columns of the wide frequency matrix; the heat map's cells have no such limit.
+MAX_MATRIX_COLUMNS = 10_000
 
 
 def monthly_number_counts(balls: DataFrame, pool: str = "white") -> DataFrame:
@@ -33,15 +31,15 @@ def monthly_number_counts(balls: DataFrame, pool: str = "white") -> DataFrame:
 def frequency_heatmap(balls: DataFrame, pool: str = "white", numbers: list[int] | None = None) -> DataFrame:
     """The month x number frequency matrix of one pool, as zero-filled cells.
 
-    The number axis is every number of the pool (or the given list); it is a
-    bounded dimension, read once and spread over each month, so the matrix is
-    built without joining the ball rows to themselves.
+    The number axis is every number of the pool (or the given list).  The cells,
+    each month with each number, are the result itself, so their product is
+    formed from the two distinct axes and nothing passes through the driver.
     """
     pool_balls = balls.filter(pool_filter(pool))
-    if numbers is None:
-        numbers = bounded_values(pool_balls.select("number").distinct(), "number", MAX_NUMBER_AXIS)
-    axis = F.array(*[F.lit(int(n)) for n in sorted(numbers)]) if numbers else F.array().cast("array<int>")
-    cells = pool_balls.select("year_month").distinct().select("year_month", F.explode(axis).alias("number"))
+    axis = pool_balls.select("number").distinct()
+    if numbers is not None:
+        axis = balls.sparkSession.createDataFrame([(int(n),) for n in sorted(set(numbers))], "number int")
+    cells = pool_balls.select("year_month").distinct().crossJoin(axis)
     counts = monthly_number_counts(pool_balls, "both")
     return cells.join(counts, ["year_month", "number"], "left").select(
         "year_month", "number", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
@@ -52,7 +50,7 @@ def frequency_matrix(balls: DataFrame, pool: str = "white", numbers: list[int] |
     """The heat map in wide form: one row per month, one column per number, ascending."""
     pool_balls = balls.filter(pool_filter(pool))
     if numbers is None:
-        numbers = bounded_values(pool_balls.select("number").distinct(), "number", MAX_NUMBER_AXIS)
+        numbers = bounded_values(pool_balls.select("number").distinct(), "number", MAX_MATRIX_COLUMNS)
     wide = pool_balls.groupBy("year_month").pivot("number", sorted(int(n) for n in numbers)).count()
     return wide.fillna(0).orderBy("year_month")
 

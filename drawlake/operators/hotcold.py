@@ -20,12 +20,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from drawlake.operators.clean import pool_filter
-from drawlake.operators.frequency import MAX_NUMBER_AXIS, recent_draws
-from drawlake.plans.guards import bounded_values, scalar
+from drawlake.operators.frequency import recent_draws
+from drawlake.plans.guards import scalar
 
 SCORE_CLIP = 6.0
 RATE_FLOOR = 1e-9
@@ -196,12 +196,8 @@ def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "whit
     # Running totals on the month x number grid, from each number's first month.
     monthly = pool_balls.groupBy("year_month", "number").agg(F.count(F.lit(1)).alias("n"))
     first_seen = monthly.groupBy("number").agg(F.min("year_month").alias("first_month"))
-    axis = bounded_values(first_seen, "number", MAX_NUMBER_AXIS)
-    axis_col = F.array(*[F.lit(int(n)) for n in axis]) if axis else F.array().cast("array<int>")
-    grid = (
-        months.select(F.col("year_month").alias("as_of_month"), F.col("cum").alias("draws"), F.explode(axis_col).alias("number"))
-        .join(first_seen, "number")
-        .filter(F.col("as_of_month") >= F.col("first_month"))
+    grid = months.select(F.col("year_month").alias("as_of_month"), F.col("cum").alias("draws")).join(
+        first_seen, F.col("as_of_month") >= F.col("first_month")
     )
     running = grid.join(monthly.withColumnRenamed("year_month", "as_of_month"), ["number", "as_of_month"], "left").select(
         "number",
@@ -219,7 +215,3 @@ def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "whit
             F.col("total"), F.coalesce(F.col("recent"), F.lit(0)), F.col("draws").cast("double"), F.lit(float(w))
         ),
     )
-
-
-EMPTY_BOTH_POOLS = StructType([StructField("is_powerball", BooleanType())] + _SCORE_FIELDS)
-WALK_FORWARD = StructType([StructField("as_of_month", StringType())] + _SCORE_FIELDS)

@@ -26,7 +26,15 @@ def _bracketed(col: str) -> Column:
 
 
 def _timestamp_text(col: str) -> Column:
-    return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    # A zone-less timestamp's own text; date_format would shift it over clock changes.
+    return F.substring(F.col(col).cast("string"), 1, 19)
+
+
+def _number_text(col: str) -> Column:
+    """A double as digits, also from ten million on, where its text has an exponent."""
+    value = F.col(col)
+    digits = F.when(F.abs(value) >= 1e7, value.try_cast("decimal(38,1)").cast("string"))
+    return F.coalesce(digits, value.cast("string"))
 
 
 def draws_as_text(draws: DataFrame) -> DataFrame:
@@ -34,7 +42,7 @@ def draws_as_text(draws: DataFrame) -> DataFrame:
     return draws.select(
         _timestamp_text("draw_date").alias("draw_date"),
         "winning_numbers",
-        F.col("multiplier").cast("string").alias("multiplier"),
+        _number_text("multiplier").alias("multiplier"),
         _bracketed("nums").alias("nums"),
         _bracketed("white").alias("white"),
         F.col("pb").cast("string").alias("pb"),
