@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from drawlake.llm.hashing import blocks, mix
 from drawlake.llm.remembered import Remembered
@@ -273,7 +274,7 @@ def decode_pieces(sampled: DataFrame, vocabulary: str) -> DataFrame:
             yield batch.assign(text=[model.decode(np.frombuffer(ids, "<u4").tolist()) for ids in batch["ids"]])
 
     columns = sampled.drop("text")
-    return columns.mapInPandas(decoded, columns.schema.add("text", "string"))
+    return columns.mapInPandas(decoded, StructType([*columns.schema, StructField("text", StringType())]))
 
 
 def sample_pieces_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,9 +68,11 @@ def _pack(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray, settled: bool)
 
     The leading byte of a hash is nearly given by its range, so seven are sent.
     """
+    if not len(place):
+        return
     order = np.lexsort((ids, place))
     hashes, ids, place = hashes[order], ids[order], place[order]
-    cuts = np.flatnonzero(_first_of_runs(place)) if len(place) else []
+    cuts = np.flatnonzero(_first_of_runs(place))
     for begin, end in zip(cuts, [*cuts[1:], len(place)], strict=True):
         at = np.flatnonzero(_first_of_runs(ids[begin:end]))
         counts = np.diff(np.append(at, end - begin)).astype("<u4")
