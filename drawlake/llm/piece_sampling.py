@@ -8,8 +8,9 @@ one of the k.  A set is all ways that share the first pieces of a known way and
 leave it at the next one.
 
 Pieces never cross a space or line break, so the lattice is a chain of small ones,
-worked out once per distinct word.  Piece probabilities follow from the ranks in
-the vocabulary file (Zipf's law); nothing is fitted.
+worked out once per distinct word of a block, all words at a time.  Piece
+probabilities follow from the ranks in the vocabulary file (Zipf's law); nothing is
+fitted.
 
 The noise depends only on the row's id and text, so a row always gets the same
 samples.  Rows: null and empty texts have one sample without pieces; texts with
@@ -23,7 +24,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,80 +33,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from drawlake.llm.hashing import blocks, mix
-from drawlake.llm.remembered import Remembered
 from drawlake.llm.tables import read, row_key
 
 VOCABULARY = "piece_bpe_32k.model"
 SAMPLES = 2
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 SPACE = "▁"
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 SAMPLED = "doc_id long, sample int, log_prob double, log_inclusion double, n_pieces long, ids binary"
 
 
 class Vocabulary:
-    """Pieces with their ids and log-probabilities, and lattices of words."""
+    """Pieces with their ids and log-probabilities, as a table of steps from prefix to prefix.
+
+    State 0 is the empty prefix.  The step from a state by a character has the key
+    ``state << 21 | character``; the keys are sorted, so many steps are looked up at once.
+    """
 
     def __init__(self, path: str):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.pieces: dict[str, tuple[int, float]] = {}
-        self.bytes = {}
+        self.byte_ids = np.zeros(256, dtype=np.uint32)
         ranked = {}
         for number in range(self.model.get_piece_size()):
             piece = self.model.id_to_piece(number)
             if self.model.is_byte(number):
-                self.bytes[int(piece[1:-1], 16)] = number
+                self.byte_ids[int(piece[1:-1], 16)] = number
             elif not self.model.is_control(number) and not self.model.is_unknown(number):
                 ranked[piece] = (number, min(-self.model.get_score(number), self.model.get_piece_size()))
         total = math.log(sum(1 / (rank + 10) for _, rank in ranked.values()))
-        self.pieces = {piece: (number, -math.log(rank + 10) - total) for piece, (number, rank) in ranked.items()}
-        self.beginnings = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
-        self.lattices = Remembered(self.lattice, 150_000)
-
-    def lattice(self, word: str) -> tuple[int, list[float], list[int], list[int], list[float]]:
-        """Number of nodes; per edge, by node: node + cumulative share, next node, piece id, log share.
-
-        A character without a piece of its own is a chain of byte pieces.
-        """
-        ahead: list[list[tuple[int, int, float]]] = []
-        place, size = [], 0
-        for at, char in enumerate(word):
-            place.append(size)
-            size += 1 if char in self.pieces else len(char.encode("utf-8", "surrogatepass"))
-        place.append(size)
-        for at, char in enumerate(word):
-            if char in self.pieces:
-                edges = []
-                for end in range(at + 1, len(word) + 1):
-                    piece = word[at:end]
-                    if piece not in self.beginnings:
-                        break
-                    if piece in self.pieces:
-                        edges.append((place[end], *self.pieces[piece]))
-                ahead.append(edges)
-            else:
-                ahead += [
-                    [(place[at] + n + 1, self.bytes[b], 0.0)] for n, b in enumerate(char.encode("utf-8", "surrogatepass"))
-                ]
-        mass = [0.0] * (size + 1)
-        upto, to, ids, shares = [], [], [], []
-        for node in range(size - 1, -1, -1):
-            values = [value + mass[end] for end, _, value in ahead[node]]
-            top = max(values)
-            mass[node] = top + math.log(sum(math.exp(v - top) for v in values))
-            total = 0.0
-            own = []
-            for value in values:
-                total += math.exp(value - mass[node])
-                own.append(node + min(total, 1.0))
-            own[-1] = node + 1.0
-            upto += own[::-1]
-            to += [end for end, _, _ in reversed(ahead[node])]
-            ids += [number for _, number, _ in reversed(ahead[node])]
-            shares += [min(v - mass[node], 0.0) for v in reversed(values)]
-        return size + 1, upto[::-1], to[::-1], ids[::-1], shares[::-1]
+        states = {"": 0}
+        for piece in ranked:
+            for n in range(1, len(piece) + 1):
+                states.setdefault(piece[:n], len(states))
+        keys = np.array([states[p[:-1]] << 21 | ord(p[-1]) for p in states if p], dtype=np.int64)
+        self.next_state = np.argsort(keys) + 1
+        self.keys = keys[self.next_state - 1]
+        # By state: the id of the piece that the prefix is (-1: none) and its log-probability.
+        self.piece = np.array([ranked[p][0] if p in ranked else -1 for p in states])
+        self.value = np.array([-math.log(ranked[p][1] + 10) - total if p in ranked else 0.0 for p in states])
+
+    def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The states reached from ``states`` by one character each, -1 where no piece goes on so."""
+        wanted = states << 21 | characters
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.next_state[at], -1)
 
 
 def _uniform(key: np.ndarray | int, *numbers: np.ndarray | int) -> np.ndarray:
@@ -132,22 +105,87 @@ class Way:
 
 
 class Block:
-    """The joined lattices of a block of texts, with a random way through each word."""
+    """The lattices of a block's distinct words, and random ways through all its words.
 
-    def __init__(self, words: list[str], vocabulary: Vocabulary):
-        self.codes, distinct = pd.factorize(np.array(words, dtype=object))
-        found = [vocabulary.lattices[w] for w in distinct]
-        first = np.concatenate(([0], np.cumsum([f[0] for f in found])))
-        counts = [len(f[1]) for f in found]
-        shift = np.repeat(first[:-1], counts)
-
-        def joined(part: int, kind: type) -> np.ndarray:
-            return np.fromiter(chain.from_iterable(f[part] for f in found), dtype=kind, count=len(shift))
+    Each character is a node, or one for each of its UTF-8 bytes if it is no piece
+    itself, and each word has an end node.  Edges are sorted by the node they leave;
+    ``upto`` is that node plus the share of its edges so far, so one search finds
+    the edge that a random number picks.
+    """
 
-        self.upto, self.to = joined(1, float) + shift, joined(2, np.int64) + shift
-        self.ids, self.log_share = joined(3, np.uint32), joined(4, float)
-        self.last = self.to == np.repeat(first[1:] - 1, counts)  # edges that end their word
-        self.start = first[:-1][self.codes]
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        codes, distinct = pd.factorize(np.array(words, dtype=object))
+        lengths = np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct))
+        text = np.frombuffer("".join(distinct).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+        word = np.repeat(np.arange(len(distinct)), lengths)
+        word_end = np.repeat(np.cumsum(lengths), lengths)
+
+        at, state, edges = np.arange(len(text)), np.zeros(len(text), dtype=np.int64), []
+        whole = np.zeros(len(text), dtype=bool)  # characters that are pieces
+        length = 0
+        while len(at) or not length:
+            length += 1
+            state = vocabulary.step(state, text[at + length - 1])
+            if length == 1:
+                whole = (state >= 0) & (vocabulary.piece[state] >= 0)
+                at, state = at[whole], state[whole]
+            else:
+                at, state = at[state >= 0], state[state >= 0]
+            held = vocabulary.piece[state] >= 0
+            edges.append((at[held], at[held] + length, vocabulary.piece[state[held]], vocabulary.value[state[held]]))
+            inside = at + length < word_end[at]
+            at, state = at[inside], state[inside]
+
+        width = np.where(whole, 1, 1 + (text >= 0x80) + (text >= 0x800) + (text >= 0x10000))
+        before = np.concatenate(([0], np.cumsum(width)))  # nodes before a character, end nodes left out
+        begin, end, ids, value = map(np.concatenate, zip(*edges, strict=True))
+        spelled = np.flatnonzero(~whole)
+        spelling = "".join(map(chr, text[spelled])).encode("utf-8", "surrogatepass")
+        byte_node = np.flatnonzero(np.repeat(~whole, width)) + np.repeat(word[spelled], width[spelled])
+
+        node = np.concatenate([before[begin] + word[begin], byte_node])
+        order = np.argsort(node, kind="stable")
+        self.node = node[order]
+        self.to = np.concatenate([before[end] + word[begin], byte_node + 1])[order]
+        self.ids = np.concatenate([ids, vocabulary.byte_ids[np.frombuffer(spelling, np.uint8)]])[order].astype(np.uint32)
+        last_node = before[np.cumsum(lengths)] + np.arange(len(distinct))
+        edge_word = np.concatenate([word[begin], np.repeat(word[spelled], width[spelled])])[order]
+        self.last = self.to == last_node[edge_word]  # edges that end their word
+        self.log_share = self._shares(
+            np.concatenate([value, np.zeros(len(byte_node))])[order], last_node[edge_word] - self.node
+        )
+        share = np.exp(self.log_share)
+        firsts = np.flatnonzero(np.diff(self.node, prepend=-1))
+        sizes = np.diff(firsts, append=len(share))
+        total = np.cumsum(share)
+        within = np.clip(total - np.repeat(total[firsts] - share[firsts], sizes), 0.0, 1.0)
+        within[firsts + sizes - 1] = 1.0
+        self.upto = self.node + within
+        self.start = np.concatenate(([0], last_node + 1))[codes]
+
+    def _shares(self, value: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """Log of each edge's share of all ways from its node to the end of the word.
+
+        Nodes are settled by their distance from the end, all words together.
+        """
+        order = np.argsort(distance, kind="stable")
+        nodes, to, value = self.node[order], self.to[order], value[order]
+        mass = np.zeros(int(self.to.max(initial=0)) + 1)
+        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+        steps = np.flatnonzero(np.diff(distance[order][firsts], prepend=0))
+        bounds = np.append(firsts, len(nodes))
+        for low, high in pairwise(np.append(steps, len(firsts)).tolist()):
+            a, b = bounds[low], bounds[high]
+            value[a:b] += mass[to[a:b]]
+            own = firsts[low:high] - a
+            top = np.maximum.reduceat(value[a:b], own)
+            sizes = np.diff(bounds[low : high + 1])
+            summed = top + np.log(np.add.reduceat(np.exp(value[a:b] - np.repeat(top, sizes)), own))
+            mass[nodes[firsts[low:high]]] = summed
+            value[a:b] -= np.repeat(summed, sizes)
+        shares = np.empty_like(value)
+        shares[order] = np.minimum(value, 0.0)
+        return shares
 
     def random_ways(self, keys: np.ndarray, places: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
         """Edges of one random way through every word, in order, and how many each word has."""
@@ -182,8 +220,8 @@ class Block:
 
     def siblings(self, edge: int) -> range:
         """All edges that leave the same node."""
-        node = math.ceil(self.upto[edge]) - 1
-        return range(*np.searchsorted(self.upto, [node, node + 1], "right").tolist())
+        node = self.node[edge]
+        return range(*np.searchsorted(self.node, [node, node + 1]).tolist())
 
     def turn(self, avoided: list[int], key: int, sample: int) -> list[int]:
         """Leave the avoided edges' node by another edge, and go on to the end of the word."""

@@ -56,3 +56,19 @@ def test_sampled_segmentations_are_distinct_and_decode(spark):
     assert len({(r["doc_id"], r["ids"]) for r in rows}) == len(rows)
     assert {r["doc_id"]: r["sample"] for r in rows if r["sample"] == 0}.keys() == set(range(6))
     assert sorted(map(tuple, sampled.collect()), key=str) == sorted(map(tuple, sampled.repartition(1).collect()), key=str)
+
+
+def test_all_segmentations_of_short_texts_have_probability_one(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.VOCABULARY)
+    docs = spark.createDataFrame([(0, "cat"), (1, "a bé"), (2, "x日\U0001f9ff")], "doc_id long, text string")
+    rows = piece_sampling.sample_pieces(docs, path, samples=500).collect()
+    known = {p for p in map(piece_sampling.Vocabulary(path).model.id_to_piece, range(259, 32000))}
+
+    def ways(text):
+        """How many ways cut a text of known characters into pieces that do not cross a space."""
+        return 1 if not text else sum(ways(text[n:]) for n in range(1, len(text) + 1) if text[:n] in known)
+
+    for doc_id, text in enumerate(["▁cat", "▁a▁bé", None]):
+        own = [r for r in rows if r["doc_id"] == doc_id]
+        assert math.isclose(sum(math.exp(r["log_prob"]) for r in own), 1.0, rel_tol=1e-6)
+        assert text is None or len(own) == math.prod(ways("▁" + word) for word in text.split("▁")[1:])
