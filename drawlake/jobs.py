@@ -99,7 +99,8 @@ def source_health_check_job(spark, folder):
 
 
 def ingest_draw_pages_job(spark, folder):
-    return pages.ingest_draw_pages(_pages(spark, folder))
+    out = work_dir(spark, "ingest_draw_pages")
+    return load.load_draw_pages(_pages(spark, folder), f"{out}/records", f"{out}/quarantine")
 
 
 def page_fetch_audit_job(spark, folder):

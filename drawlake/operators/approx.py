@@ -1,12 +1,13 @@
 """Approximate versions of the costlier counts, with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-  sketches merge map-side: no exact distinct set is ever shuffled.
+* Distinct counts use sketches that merge map-side, so no exact distinct set is
+  ever shuffled: HyperLogLog++ for one large count, theta sketches for the many
+  small ones, which they count exactly.
 * Heavy-hitter picks use per-partition exact counts that drop every pick
   below a share ``delta`` of its partition before the shuffle, so at most
   ``1 / delta`` picks per partition move and each estimate undercounts by at
   most ``delta`` of all tickets.
-* The best-match distribution scores a deterministic hash sample of tickets.
+* The best-match distribution weighs distinct picks by landed rows, repeats included.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,33 +23,31 @@ from drawlake.operators.backtest import best_pattern, distribution_from_best, dr
 from drawlake.functions.subsets import subset_key
 from drawlake.operators.clean import pool_filter
 from drawlake.operators.tickets import failed_rule, valid_tickets
-from drawlake.plans.guards import scalar
+from drawlake.plans.guards import reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, Rules
 
-# Relative standard deviation asked of the distinct-count sketches: a fine
-# sketch for the one global count, a lighter one per month and number, whose
-# counts are small (exact in the sketch's linear-counting range) and many.
+# Relative standard deviation asked of the distinct-count sketch of all picks.
 DISTINCT_RSD = 0.005
-GROUPED_RSD = 0.02
+# Grouped counts use theta sketches of up to 2**14 hashes: exact up to that many
+# distinct values, and with a standard error of 0.8% beyond.
+GROUP_SKETCH_BITS = 14
+
+
+def _distinct_draws() -> Column:
+    # Hashed first: the sketch takes numbers, and repeated rows have equal hashes.
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("draw_date"), GROUP_SKETCH_BITS))
 
 
 def approx_distinct_draws_per_month(balls: DataFrame, pool: str = "white") -> DataFrame:
     """Estimated distinct draw timestamps per month."""
-    return (
-        balls.filter(pool_filter(pool))
-        .groupBy("year_month")
-        .agg(F.approx_count_distinct("draw_date", GROUPED_RSD).cast("double").alias("draws_estimate"))
-    )
+    months = balls.filter(pool_filter(pool)).groupBy("year_month")
+    return months.agg(_distinct_draws().cast("double").alias("draws_estimate"))
 
 
 def approx_win_percentage(balls: DataFrame) -> DataFrame:
     """Estimated monthly hit rate of every drawn number of both pools."""
-    hits = balls.groupBy("is_powerball", "year_month", "number").agg(
-        F.approx_count_distinct("draw_date", GROUPED_RSD).alias("hits")
-    )
-    totals = balls.groupBy("is_powerball", "year_month").agg(
-        F.approx_count_distinct("draw_date", GROUPED_RSD).alias("draws")
-    )
+    hits = balls.groupBy("is_powerball", "year_month", "number").agg(_distinct_draws().alias("hits"))
+    totals = balls.groupBy("is_powerball", "year_month").agg(_distinct_draws().alias("draws"))
     return hits.join(totals, ["is_powerball", "year_month"]).select(
         "is_powerball",
         "year_month",
@@ -118,19 +117,16 @@ def approx_popular_picks(tickets: DataFrame, share: float = 0.01, delta: float =
 
 
 def approx_best_match_distribution(tickets: DataFrame, draws: DataFrame, n: int | None = 365,
-                                   sample_size: int = 200_000, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimated best-match distribution from a deterministic sample of valid tickets.
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The best-match distribution from landed rows: each distinct pick is scored once.
 
-    About ``sample_size`` tickets are kept by a hash of ticket_id; with that
-    many, a pattern share of 1% is estimated within a few percent.  Smaller
-    tables are scored whole.
+    A pick weighs as many tickets as landed rows hold it.  Repeated landings are
+    not removed, which saves the shuffle of all tickets; they are few and spread
+    over all patterns, so the shares hardly move.
     """
-    valid = valid_tickets(tickets, rules)
-    count = scalar(valid.agg(F.count(F.lit(1)).alias("n")), "n") or 0
-    buckets = 1 << 20
-    keep = buckets if count <= sample_size else max(1, int(buckets * sample_size / count))
-    sample = valid.filter(F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)) < keep)
-    scored = pick_patterns(pick_table(sample, rules), draw_window(draws, n), rules)
+    sound = tickets.filter(failed_rule(rules).isNull()).select(F.array_sort("white").alias("white_sorted"), "pb")
+    picks = reliable_checkpoint(pick_table(sound, rules))
+    scored = pick_patterns(picks, draw_window(draws, n), rules)
     best = scored.select(best_pattern(F.col("patterns")).alias("b"), "tickets").select(
         F.col("b.white_matches").alias("white_matches"), F.col("b.pb_match").alias("pb_match"), "tickets"
     )

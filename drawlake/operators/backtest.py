@@ -11,8 +11,9 @@ inversion recovers the exact count of pairs with exactly j matches:
     E_j = sum_{s >= j} (-1)^(s - j) C(s, j) A_s.
 
 Restricting N(S) to draw rows with the ticket's bonus number gives the same
-counts for pairs with a bonus hit.  A k-set has 2^k - 1 non-empty subsets, so
-the work is linear in picks and draw rows: 31 keys each for 5 whites.
+counts for pairs with a bonus hit.  A k-set has 2^k subsets, so the work is
+linear in picks and draw rows: 32 keys each for 5 whites.  The empty subset
+occurs everywhere, so every pick meets at least one row of counts.
 
 Tickets are first reduced to distinct picks with their ticket counts, so a
 pick held by many tickets is scored once.  Per-ticket results join the pick
@@ -27,10 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drawlake.functions.subsets import nonempty_subsets, subset_key
-from drawlake.operators.skew import lookup_join
+from drawlake.functions.subsets import subset_key, subset_keys
+from drawlake.operators.skew import BROADCAST_ROWS, lookup_join
 from drawlake.operators.tickets import valid_tickets
-from drawlake.plans.guards import bounded_values, reliable_checkpoint
+from drawlake.plans.guards import fits, reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, NO_PB_LABEL, PB_LABEL, Rules
 
 # Subset sizes whose whole key space stays under this many keys are joined
@@ -54,48 +55,26 @@ def draw_window(draws: DataFrame, n: int | None) -> DataFrame:
     return draws.join(F.broadcast(latest), "draw_date")
 
 
-def _small_sizes(rules: Rules) -> list[int]:
-    sizes, keys = [], 0
-    for s in range(1, rules.picks + 1):
-        keys += math.comb(rules.white_pool, s)
-        if keys > SMALL_SUBSET_KEYS:
-            break
-        sizes.append(s)
-    return sizes
+def _small_size(rules: Rules) -> int:
+    """The largest subset size whose keys, with those of all smaller sizes, stay under the bound."""
+    size, keys = 0, 1
+    while size < rules.picks and keys + math.comb(rules.white_pool, size + 1) <= SMALL_SUBSET_KEYS:
+        size += 1
+        keys += math.comb(rules.white_pool, size)
+    return size
 
 
 def draw_subset_counts(window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per white subset (size, key): draw rows containing it, in total and by bonus number.
+    """Per white subset (key): draw rows containing it, in total and by bonus number.
 
-    Only numbers a valid ticket can hold (1..white_pool) enter the subsets,
-    and only bonus numbers in 1..bonus_pool enter ``by_pb``, whose map is
-    therefore bounded by the bonus pool.
+    Only numbers a valid ticket can hold (1..white_pool) enter the subsets.
+    ``by_pb`` holds one count for each bonus number 1..bonus_pool, in order.
     """
-    base = rules.white_pool + 1
     wset = F.array_sort(F.array_distinct(F.filter("white", lambda x: x.between(1, rules.white_pool))))
-    pb_ok = F.when(F.col("pb").between(1, rules.bonus_pool), F.col("pb"))
-    shapes = window.select(wset.alias("wset"), pb_ok.alias("pb")).groupBy("wset", "pb").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_pb = (
-        shapes.select(F.explode(nonempty_subsets(F.col("wset"), base, rules.picks)).alias("s"), "pb", "n")
-        .groupBy(F.col("s.size").alias("size"), F.col("s.key").alias("key"), "pb")
-        .agg(F.sum("n").alias("n"))
-    )
-    return per_pb.groupBy("size", "key").agg(
-        F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.when(F.col("pb").isNotNull(), F.struct("pb", "n")))).alias("by_pb"),
-    )
-
-
-def _window_bonus_counts(window: DataFrame, rules: Rules) -> tuple[int, dict[int, int]]:
-    """All window rows, and the rows per in-range bonus number (at most bonus_pool + 1 groups)."""
-    pb_ok = F.when(F.col("pb").between(1, rules.bonus_pool), F.col("pb"))
-    grouped = window.groupBy(pb_ok.alias("pb")).agg(F.count(F.lit(1)).alias("n"))
-    rows = grouped.select(F.struct("pb", "n").alias("r"))
-    pairs = bounded_values(rows, "r", rules.bonus_pool + 1)
-    total = sum(r["n"] for r in pairs)
-    return total, {r["pb"]: r["n"] for r in pairs if r["pb"] is not None}
+    shapes = window.groupBy(wset.alias("wset"), "pb").agg(F.count(F.lit(1)).alias("n"))
+    keys = shapes.select(F.explode(subset_keys(F.col("wset"), rules.white_pool + 1, rules.picks)).alias("key"), "pb", "n")
+    with_pb = [F.sum(F.when(F.col("pb") == b, F.col("n")).otherwise(0)) for b in range(1, rules.bonus_pool + 1)]
+    return keys.groupBy("key").agg(F.sum("n").alias("total"), F.array(*with_pb).alias("by_pb"))
 
 
 def _inverted(a: list[Column], j: int, k: int) -> Column:
@@ -132,42 +111,35 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
     pattern (pairs may be 0).
     """
     k, base = rules.picks, rules.white_pool + 1
-    counts = draw_subset_counts(window, rules)
-    total_rows, bonus_rows = _window_bonus_counts(window, rules)
-    subs = picks.select(
-        "pick_key", "pb", "tickets", F.explode(nonempty_subsets(F.col("white_sorted"), base, k)).alias("s")
-    ).select("pick_key", "pb", "tickets", F.col("s.size").alias("size"), F.col("s.key").alias("key"))
-
-    small = _small_sizes(rules)
-    small_counts = counts.filter(F.col("size").isin(small)) if small else counts.limit(0)
-    large_counts = counts.filter(~F.col("size").isin(small)) if small else counts
-    # small_counts is bounded by the key space of the small sizes.
-    joined = subs.filter(F.col("size").isin(small)).join(F.broadcast(small_counts), ["size", "key"], "left")
-    large_subs = subs.filter(~F.col("size").isin(small)) if small else subs
-    # A large subset is shared by few picks, so this join has no hot key.
-    joined = joined.unionByName(lookup_join(large_subs, large_counts, ["size", "key"], None, "", [], "left"))
-
-    per_pick = joined.groupBy("pick_key", "pb", "tickets").agg(
-        *[
-            F.sum(F.when(F.col("size") == s, F.coalesce(F.col("total"), F.lit(0)))).alias(f"a{s}")
-            for s in range(1, k + 1)
-        ],
-        *[
-            F.sum(
-                F.when(F.col("size") == s, F.coalesce(F.try_element_at(F.col("by_pb"), F.col("pb")), F.lit(0)))
-            ).alias(f"ap{s}")
-            for s in range(1, k + 1)
-        ],
+    # Without any draw row, the empty subset still counts nothing for every pick.
+    nothing = picks.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("key"),
+        F.lit(0).cast("long").alias("total"),
+        F.array_repeat(F.lit(0).cast("long"), rules.bonus_pool).alias("by_pb"),
     )
-    bonus_map = (
-        F.create_map(*[x for b, c in sorted(bonus_rows.items()) for x in (F.lit(b), F.lit(c).cast("long"))])
-        if bonus_rows
-        else F.create_map().cast("map<int,bigint>")
+    counts = reliable_checkpoint(draw_subset_counts(window, rules).unionByName(nothing))
+    subs = picks.select("pick_key", "pb", "tickets", F.explode(subset_keys(F.col("white_sorted"), base, k)).alias("key"))
+    if fits(counts, BROADCAST_ROWS):
+        joined = subs.join(F.broadcast(counts), "key")
+    else:
+        # The small subsets' counts are bounded by their key space.  A large subset is
+        # shared by few picks, so its join has no hot key.
+        is_small = F.col("key") < base ** _small_size(rules)
+        joined = subs.filter(is_small).join(F.broadcast(counts.filter(is_small)), "key")
+        joined = joined.unionByName(subs.filter(~is_small).join(counts.filter(~is_small), "key"))
+
+    def summed(value: Column, size: int) -> Column:
+        of_size = F.col("key").between(base ** (size - 1), base**size - 1) if size else F.col("key") == 0
+        return F.sum(F.when(of_size, value).otherwise(0))
+
+    with_bonus = F.get("by_pb", F.col("pb") - 1)
+    per_pick = joined.groupBy("pick_key").agg(
+        F.first("tickets").alias("tickets"),
+        *[summed(F.col("total"), s).alias(f"a{s}") for s in range(k + 1)],
+        *[summed(with_bonus, s).alias(f"ap{s}") for s in range(k + 1)],
     )
-    a = [F.lit(total_rows).cast("long")] + [F.coalesce(F.col(f"a{s}"), F.lit(0)) for s in range(1, k + 1)]
-    ap = [F.coalesce(F.try_element_at(bonus_map, F.col("pb")), F.lit(0).cast("long"))] + [
-        F.coalesce(F.col(f"ap{s}"), F.lit(0)) for s in range(1, k + 1)
-    ]
+    a = [F.col(f"a{s}") for s in range(k + 1)]
+    ap = [F.col(f"ap{s}") for s in range(k + 1)]
     items = []
     for w in range(k, -1, -1):
         hit = _inverted(ap, w, k)
@@ -285,8 +257,6 @@ def match_pattern_audit(tickets: DataFrame, draws: DataFrame, n: int | None = 36
         .groupBy(F.col("p.white_matches").alias("white_matches"), F.col("p.pb_match").alias("pb_match"))
         .agg(F.sum(F.col("tickets") * F.col("p.pairs")).alias("pairs"))
     )
-
-
     table = pattern_table(draws.sparkSession, rules)
     # Both sides have at most 2 (k + 1) rows.
     joined = F.broadcast(table).join(observed, ["white_matches", "pb_match"], "left").withColumn(

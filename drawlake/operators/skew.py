@@ -5,8 +5,8 @@ a large share of the landed records.  A plain shuffle join sends every row of
 such a key to one task.  ``lookup_join`` broadcasts the lookup side when a
 size check proves it small; otherwise it salts only the hot keys: their fact
 rows are spread over several salt values by a hash of a row id, and their
-lookup rows are copied once per salt.  The hot-key list itself is bounded
-(``max_hot`` rows), so broadcasting it is safe.
+lookup rows are copied once per salt.  A hot key holds at least a fixed share of all
+rows, so there can only be so many, and broadcasting their list is safe.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.plans.guards import fits
+from drawlake.plans.guards import fits, scalar
 
 # A lookup side with at most this many rows is broadcast.
 BROADCAST_ROWS = 200_000
@@ -24,21 +24,17 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
 
-def hot_keys(weights: DataFrame, keys: list[str], weight: str, rows_per_task: int | None = None,
-             max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys whose fact-row count exceeds ``rows_per_task``, with how many salts each needs.
+def hot_keys(weights: DataFrame, keys: list[str], weight: str, rows_per_task: int | None = None) -> DataFrame:
+    """Keys with more fact rows than one task should take, with how many salts each needs.
 
-    ``weights`` has one row per key and the number of fact rows holding it.
-    At most ``max_hot`` keys are returned, the heaviest first.
+    ``weights`` has one row per key and the number of fact rows holding it.  A task
+    should take ``rows_per_task`` rows, or a ``1 / MAX_HOT_KEYS`` share of all rows if
+    that is more; fewer than ``MAX_HOT_KEYS`` keys can exceed such a share.
     """
     rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
-    salts = F.least(F.ceil(F.col(weight) / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
-    return (
-        weights.filter(F.col(weight) > rows_per_task)
-        .orderBy(F.desc(weight))
-        .limit(max_hot)
-        .select(*keys, salts.alias("_salts"))
-    )
+    most = max(rows_per_task, (scalar(weights.agg(F.sum(weight).alias("n")), "n") or 0) / MAX_HOT_KEYS)
+    salts = F.least(F.ceil(F.col(weight) / F.lit(most)), F.lit(MAX_SALTS)).cast("int")
+    return weights.filter(F.col(weight) > most).select(*keys, salts.alias("_salts"))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame,

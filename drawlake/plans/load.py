@@ -1,4 +1,4 @@
-"""Loading the landed draw records into a stored, month-partitioned draws table."""
+"""Loading landed draw records and response pages into stored tables, with what is unusable set aside."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 from drawlake.operators.clean import DRAW_COLUMNS, draws_from_parsed, rejection_reason, with_parsed_fields
 from drawlake.plans.storage import is_complete
+from drawlake.sources.pages import ingest_draw_pages, unusable_pages
 
 DRAWS_SCHEMA = StructType(
     [
@@ -56,3 +57,10 @@ def load_draw_history(raw: DataFrame, table_path: str, quarantine_path: str, ref
         finally:
             parsed.unpersist()
     return read_draws_table(spark, table_path)
+
+
+def load_draw_pages(pages: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
+    """Store the flat records of all usable pages, and the unusable pages beside them; return the records."""
+    unusable_pages(pages).write.mode("overwrite").parquet(quarantine_path)
+    ingest_draw_pages(pages).write.mode("overwrite").parquet(records_path)
+    return pages.sparkSession.read.parquet(records_path)

@@ -1,6 +1,7 @@
 from datetime import datetime, timezone
 
 from drawlake import schemas
+from drawlake.plans.load import load_draw_pages
 from drawlake.sources import pages
 
 AT = datetime(2026, 9, 1, tzinfo=timezone.utc)
@@ -40,3 +41,19 @@ def test_unusable_pages_and_audit(spark):
     assert sorted(r.page_id for r in pages.unusable_pages(_pages(spark)).collect()) == [4, 5, 6, 7]
     row = pages.page_fetch_audit(_pages(spark)).first()
     assert (row.pages, row.retried_pages, row.unusable_pages, row.records, row.empty_pages) == (8, 5, 4, 5, 1)
+
+
+def test_odd_arrays_and_numbers(spark, tmp_path):
+    # Bodies made up for the test.
+    bodies = [
+        '[1, "x", [2], {"draw_date": "a", "multiplier": 2.50}, {"multiplier" : 1e1 }]',
+        '[{"draw_date": "a"}] []',
+        "[{'draw_date': 'a'}]",
+        '[{"draw_date": "a"}], [{"draw_date": "b"}]',
+        r'[{"draw_date": "\"multiplier\": 7, ", "other": {"multiplier": 3}}]',
+    ]
+    landed = spark.createDataFrame([(i, 9, AT, i, body) for i, body in enumerate(bodies)], schemas.DRAW_PAGES)
+    records = load_draw_pages(landed, str(tmp_path / "records"), str(tmp_path / "quarantine"))
+    got = sorted((r.page_id, r.record_index, r.draw_date, r.multiplier) for r in records.collect())
+    assert got == [(0, 3, "a", "2.50"), (0, 4, None, "1e1"), (4, 0, '"multiplier": 7, ', None)]
+    assert sorted(r.page_id for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [1, 2, 3]
