@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,12 +117,13 @@ def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     surprise = F.pow(F.col("toxic") - F.col("texts") * share, 2) / F.col("texts")
     telling = seen.orderBy(F.desc(surprise), "part").limit(TELLING_PARTS).select("part").collect()
     parts = sorted({*(r["part"] for r in telling), *(w for group in IDENTITY_TERMS for w in group)})
-    found = held.where(F.col("part").isin(parts)).select("row_key", "part").toPandas()
-    place = {row: i for i, row in enumerate(labels)}
+    # Packed columns take a small part of the driver memory that rows of Python objects would.
+    found = held.where(F.col("part").isin(parts)).select("row_key", "part").toArrow()
+    keys = np.sort(np.fromiter(labels, dtype=np.int64))
     return _fit(
-        found["row_key"].map(place).to_numpy("int64"),
-        found["part"].map({p: i for i, p in enumerate(parts)}).to_numpy("int64"),
-        np.fromiter(labels.values(), dtype=float),
+        np.searchsorted(keys, found["row_key"].to_numpy()),
+        pc.index_in(found["part"], pa.array(parts)).to_numpy(),
+        np.array([labels[k] for k in keys.tolist()], dtype=float),
         parts,
     )
 
