@@ -6,12 +6,12 @@ the few labelled runs with the smallest hash and keeps them in text order, so tw
 documents share a sketch with a probability that follows their edit similarity.
 Documents that share a sketch are candidates.
 
-No group forms all its pairs: identical texts count once, and each document of a
-group is compared with the group's most central member only, the one whose
-sketches are the most common.  A candidate pair is a link if the runs matched in
-order, within the band of shifts that the threshold allows, make up at least
-``similarity`` of all runs of both.  Classes are the connected components of the
-links.
+All texts that share a sketch are compared with each other.  A large group is cut
+into tiles, and every two tiles are compared in a task of their own: one matrix
+product counts the runs that their texts share, and only pairs that share enough
+are aligned.  A pair is a link if the runs matched in order, within the band of
+shifts that the threshold allows, make up at least ``similarity`` of all runs of
+both.  Classes are the connected components of the links.
 
 Rows: texts of fewer than five words are one run; null and empty texts have none
 and equal each other.  Repeated rows are members of one class.  The smallest doc_id of a class
@@ -36,6 +36,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SAMPLED = 3
+TILE_TEXTS = 128
+COLUMNS_AT_ONCE = 4096
 
 
 def labelled_runs(texts: list[str], width: int = RUN_WORDS) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,46 +121,77 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_key": batch["text_key"], "runs": runs})
 
 
-def _aligned(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        near = [
-            alignment_similarity(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), similarity) >= similarity
-            for a, b in zip(batch["runs"], batch["centre_runs"], strict=True)
-        ]
-        yield batch.loc[near, ["a", "b"]]
+def shared_runs(runs: list[np.ndarray]) -> np.ndarray:
+    """How many runs every two of the texts have in common."""
+    owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, codes, counts = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    common = counts > 1
+    used = common[codes]
+    owners, columns = owners[used], (np.cumsum(common) - 1)[codes[used]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    shared = np.zeros((len(runs), len(runs)), dtype=np.float32)
+    for first in range(0, int(common.sum()), COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(columns, [first, first + COLUMNS_AT_ONCE]))
+        held = np.zeros((len(runs), int(columns[part][-1]) - first + 1), dtype=np.float32)
+        held[owners[part], columns[part] - first] = 1
+        shared += held @ held.T
+    return shared
+
+
+def group_links(runs: list[np.ndarray], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between the texts of a group, by place, that connect all that are similar enough.
+
+    A pair that earlier links connect already is not aligned.
+    """
+    sizes = np.array([len(r) for r in runs])
+    needed = similarity / (1 + similarity) * (sizes[:, None] + sizes)
+    roots, links = np.arange(len(runs)), []
+    for a, b in np.argwhere(np.triu(shared_runs(runs) >= needed - 1e-3, 1)).tolist():
+        if roots[a] != roots[b] and alignment_similarity(runs[a], runs[b], similarity) >= similarity:
+            roots[roots == roots[b]] = roots[a]
+            links.append((a, b))
+    return links
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Each text with the most central other text of every sketch it shares.
+def comparison_groups(sketched: DataFrame, tile_texts: int = TILE_TEXTS) -> DataFrame:
+    """Groups of texts such that any two texts with a common sketch are together in one.
 
-    Columns a and b, text keys; at most one pair per text and sketch.
+    Columns sketch_no, sketch, tile and other name the group, text_key its members.
     """
     texts = sketched.where("sketches is not null").groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    keys = texts.select("text_key", F.posexplode("sketches").alias("sketch_no", "sketch"))
-    sizes = keys.groupBy("sketch_no", "sketch").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(keys.join(sizes, ["sketch_no", "sketch"]))
-    central = shared.groupBy("text_key").agg(F.sum("size").alias("weight"))
-    members = shared.join(central, "text_key").select("sketch_no", "sketch", "text_key", "weight")
-    centres = members.groupBy("sketch_no", "sketch").agg(F.max(F.struct("weight", "text_key")).alias("centre"))
-    pairs = members.join(centres, ["sketch_no", "sketch"])
-    return pairs.select(F.col("text_key").alias("a"), F.col("centre.text_key").alias("b")).where("a != b").distinct()
+    keys = stored(texts.select("text_key", F.posexplode("sketches").alias("sketch_no", "sketch")))
+    members = F.bit_xor(F.xxhash64("text_key")).alias("members")
+    sizes = keys.groupBy("sketch_no", "sketch").agg(F.count("*").alias("size"), members).where("size > 1")
+    # Sketches shared by the same texts need one comparison.
+    chosen = sizes.groupBy("size", "members").agg(F.min(F.struct("sketch_no", "sketch")).alias("first"))
+    tiles = F.ceil(F.col("size") / tile_texts).alias("tiles")
+    shared = keys.join(chosen.select("first.*", tiles), ["sketch_no", "sketch"])
+    own = F.pmod(F.xxhash64("text_key", "sketch"), F.col("tiles")).alias("own")
+    # Two tiles together hold the pairs inside each as well.
+    paired = shared.select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("with"))
+    return paired.where("with != own or tiles = 1").select(
+        "sketch_no", "sketch", F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other"), "text_key"
+    )
 
 
 def near_links(docs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of text keys whose texts are similar enough."""
-    pairs = stored(candidate_pairs(sketched))
-    # The runs of the texts in some pair, computed again from one copy of each.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    copies = sketched.join(paired, "text_key").groupBy("text_key").agg(F.min("row_key").alias("row_key"))
+    """Pairs (a, b) of text keys that connect all texts similar enough."""
+    groups = stored(comparison_groups(sketched))
+    # The runs of the texts in some group, computed again from one copy of each.
+    grouped = groups.select("text_key").distinct()
+    copies = sketched.join(grouped, "text_key").groupBy("text_key").agg(F.min("row_key").alias("row_key"))
     texts = docs.select("text", row_key(F.col("doc_id"), F.col("text")).alias("row_key")).join(copies, "row_key")
     one_each = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     runs = stored(one_each.mapInPandas(_runs, "text_key long, runs binary"))
-    return (
-        pairs.join(runs.withColumnRenamed("text_key", "a"), "a")
-        .join(runs.select(F.col("text_key").alias("b"), F.col("runs").alias("centre_runs")), "b")
-        .select("a", "b", "runs", "centre_runs")
-        .mapInPandas(lambda batches: _aligned(batches, similarity), "a long, b long")
-    )
+
+    def linked(group: pd.DataFrame) -> pd.DataFrame:
+        keys = group["text_key"].to_numpy()
+        links = group_links([np.frombuffer(r, "<u8") for r in group["runs"]], similarity)
+        return pd.DataFrame([(keys[a], keys[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+
+    together = groups.join(runs, "text_key").groupBy("sketch_no", "sketch", "tile", "other")
+    return together.applyInPandas(linked, "a long, b long")
 
 
 def _classified(docs: DataFrame, similarity: float) -> DataFrame:
