@@ -1,14 +1,14 @@
 """Personal data in texts: fixed forms, and the terms that give their owners away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-What else reveals them is learned from the corpus: for every protected value the
-words around it are counted over its distinct surroundings, and a word whose
-surroundings nearly always hold the same value discloses that value.  The
-disclosure is log2(P(value | word) / P(value)) bits.  Words above one threshold are
-generalised to their kind, words above a higher one are removed.
+What else reveals them is learned from the corpus: a word that stands in few
+documents without a protected value discloses that value.  The disclosure is
+log2(P(value | word) / P(value)) bits, both shares counted over all documents.
+Words above one threshold are generalised to their kind, words above a higher one
+are removed, in every text that holds them, with the value or without it.
 
-Only counts move between tasks: a value's surroundings are hashed, and copies of a
-passage count once.
+Copies of one passage are no evidence: a word must stand in documents that hold
+the value in several distinct surroundings, which are compared by their hashes.
 
 Rows: null text counts as empty and has no spans; rows sharing a doc_id are
 separate documents.  An empty table gives an empty result.  Offsets are code
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -43,6 +42,7 @@ LEAST_SURROUNDINGS = 3
 LEAST_SHARE = 0.5
 GENERALISE_BITS = 4.0
 REMOVE_BITS = 12.0
+WORDS_AT_ONCE = 100_000
 
 Span = tuple[str, int, int]
 
@@ -86,66 +86,93 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def surroundings(text: str, spans: list[Span]) -> Iterator[tuple[str, int, dict[str, list[Span]]]]:
-    """Per span: the protected value, a hash of the text around it, and the words there."""
-    taken = sorted((start, end) for _, start, end in spans)
-    for _, start, end in spans:
-        words: dict[str, list[Span]] = defaultdict(list)
-        low = max(0, start - NEAR_CHARS)
-        around = text[low : end + NEAR_CHARS]
-        for match in WORD.finditer(around):
-            a, b = low + match.start(), low + match.end()
-            # Words cut by the edge or part of a protected value do not count.
-            inside = any(a < e and b > s for s, e in taken)
-            cut = match.start() == 0 < low or match.end() == len(around) and end + NEAR_CHARS < len(text)
-            if not inside and not cut:
-                words[match[0].lower()].append((TERM, a, b))
+def surroundings(text: str, spans: list[Span]) -> dict[str, int]:
+    """Each protected value with a hash of the text around its first place."""
+    places: dict[str, int] = {}
+    for _, start, end in sorted(spans, key=lambda span: span[1:]):
+        around = text[max(0, start - NEAR_CHARS) : end + NEAR_CHARS]
         digest = hashlib.blake2b(around.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-        yield text[start:end].lower(), int.from_bytes(digest, "little", signed=True), words
+        places.setdefault(text[start:end].lower(), int.from_bytes(digest, "little", signed=True))
+    return places
+
+
+def free_words(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """All words outside protected values in lower case, with start and end."""
+    taken = sorted((start, end) for _, start, end in spans)
+    at = 0
+    for match in WORD.finditer(text):
+        start, end = match.span()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or end <= taken[at][0]:
+            yield match[0].lower(), start, end
 
 
 def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        spans, near = [], []
+        spans, held, words = [], [], []
         for text in batch.pop("text"):
             own = base_spans(text)
             spans.append([f"{kind}:{start}:{end}" for kind, start, end in own])
-            near.append(
-                [
-                    {"value": value, "place": place, "word": word, "spans": [f"{k}:{a}:{b}" for k, a, b in at]}
-                    for value, place, words in surroundings(text, own)
-                    for word, at in words.items()
-                ]
-            )
-        yield batch.assign(spans=spans, near=near)
+            held.append([{"value": value, "place": place} for value, place in surroundings(text, own).items()])
+            words.append(sorted({word for word, _, _ in free_words(text, own)}) if own else [])
+        yield batch.assign(spans=spans, held=held, words=words)
 
 
-def disclosing_terms(near: DataFrame) -> DataFrame:
-    """Words that disclose a protected value: value, word, bits.
-
-    ``near`` has a row for each value, place (hash of its surroundings) and word.
+def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["row_key", "word", "start", "end", "first"]
+    rows = []
+    for batch in batches:
+        for key, text in zip(batch["row_key"], batch["text"], strict=True):
+            seen: set[str] = set()
+            for word, start, end in free_words(text, base_spans(text)):
+                rows.append((key, word, start, end, word not in seen))
+                seen.add(word)
+            if len(rows) >= WORDS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def disclosing_terms(found: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Words that disclose a protected value: word, bits (the most for any value).
+
+    ``found`` has a row for each document, with the values it holds and, if there are
+    any, its words.  ``occurrences`` has all words of all documents.
     """
-    places = near.select("value", "place", "word").distinct()
-    pairs = places.groupBy("value", "word").agg(F.count("*").alias("together"))
-    words = places.groupBy("word").agg(F.count("*").alias("word_places"))
-    values = near.select("value", "place").distinct().groupBy("value").agg(F.count("*").alias("value_places"))
-    total = F.broadcast(values.agg(F.sum("value_places").alias("all_places")))
-    share = F.col("together") / F.col("word_places")
+    held = found.select("row_no", F.inline("held"))
+    values = held.groupBy("value").agg(F.count("*").alias("value_docs"), F.count_distinct("place").alias("places"))
+    # A word can't have more surroundings of a value than the value has.
+    values = stored(values.where(F.col("places") >= LEAST_SURROUNDINGS).drop("places"))
+    words = found.where("size(held) > 0").select("words", F.inline("held")).join(values, "value")
+    pairs = (
+        words.select("value", "value_docs", "place", F.explode("words").alias("word"))
+        .groupBy("value", "value_docs", "word", "place")
+        .agg(F.count("*").alias("docs"))
+        .groupBy("value", "value_docs", "word")
+        .agg(F.sum("docs").alias("together"), F.count("*").alias("places"))
+    )
+    pairs = stored(pairs.where(F.col("places") >= LEAST_SURROUNDINGS))
+    counted = occurrences.where("first").join(pairs.select("word").distinct(), "word", "left_semi")
+    word_docs = counted.groupBy("word").agg(F.count("*").alias("word_docs"))
+    total = F.broadcast(found.agg(F.count("*").alias("all_docs")))
+    share = F.col("together") / F.col("word_docs")
     return (
-        pairs.where(F.col("together") >= LEAST_SURROUNDINGS)
-        .join(words, "word")
+        pairs.join(word_docs, "word")
         .where(share >= LEAST_SHARE)
-        .join(values, "value")
         .join(total)
-        .select("value", "word", F.log2(share * F.col("all_places") / F.col("value_places")).alias("bits"))
+        .select("word", F.log2(share * F.col("all_docs") / F.col("value_docs")).alias("bits"))
         .where(F.col("bits") >= GENERALISE_BITS)
+        .groupBy("word")
+        .agg(F.max("bits").alias("bits"))
     )
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, row_key, spans and terms, each text "kind:start:end".
 
-    ``spans`` are those found by form.  ``terms`` are the disclosing words near them,
+    ``spans`` are those found by form.  ``terms`` are all disclosing words of the text,
     as structs of span and bits, by start.
     """
     texts = docs.select(
@@ -158,16 +185,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         texts.mapInPandas(
             _found,
             "doc_id long, row_key long, row_no long, spans array<string>, "
-            "near array<struct<value: string, place: long, word: string, spans: array<string>>>",
+            "held array<struct<value: string, place: long>>, words array<string>",
         )
     )
-    near = found.select("row_no", F.inline("near"))
-    flagged = near.join(disclosing_terms(near), ["value", "word"]).select("row_no", F.explode("spans").alias("span"), "bits")
-    start = F.split("span", ":")[1].cast("long").alias("start")
-    strongest = flagged.groupBy("row_no", start, "span").agg(F.max("bits").alias("bits"))
-    terms = strongest.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "span", "bits"))).alias("terms"))
+    occurrences = texts.select("row_key", "text").mapInPandas(
+        _occurrences, "row_key long, word string, start long, end long, first boolean"
+    )
+    flagged = occurrences.join(stored(disclosing_terms(found, occurrences)), "word")
+    span = F.concat_ws(":", F.lit(TERM), "start", "end").alias("span")
+    # Rows equal in id and text share a key and have equal terms.
+    terms = flagged.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", span, "bits"))).alias("terms"))
     none = F.array().cast("array<struct<start: bigint, span: string, bits: double>>")
-    return found.join(terms, "row_no", "left").select("doc_id", "row_key", "spans", F.coalesce("terms", none).alias("terms"))
+    return found.join(terms, "row_key", "left").select("doc_id", "row_key", "spans", F.coalesce("terms", none).alias("terms"))
 
 
 def _sanitised(text: str, spans: list[str], terms: list) -> str:
@@ -191,7 +220,7 @@ def _sanitised(text: str, spans: list[str], terms: list) -> str:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with personal data replaced in text (and n_chars, if there, counted anew)."""
-    found = find_personal_data(docs).where("size(spans) > 0")
+    found = find_personal_data(docs).where("size(spans) > 0 or size(terms) > 0")
     # Rows equal in id and text have equal spans, so one of them serves all.
     found = found.groupBy("row_key").agg(F.first("spans").alias("spans"), F.first("terms").alias("terms"))
     rows = docs.select(F.struct("*").alias("doc"), row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
