@@ -56,6 +56,11 @@ IDENTITY_TERMS = (
 )
 
 
+def parts_of(word: str) -> list[str]:
+    """A word and its beginnings."""
+    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of a text without telling parts, and what each of those adds."""
@@ -65,28 +70,31 @@ class ToxicityModel:
 
     def telling(self, token: str) -> tuple[str, ...]:
         """The telling words and word beginnings in a token."""
-        words = LETTERS.findall(token.lower())
-        parts = words + [w[:n] + "-" for w in words for n in BEGINNINGS if len(w) > n]
-        return tuple(p for p in parts if p in self.weights)
+        return tuple(p for w in LETTERS.findall(token.lower()) for p in parts_of(w) if p in self.weights)
 
 
 def _fit(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, parts: list[str]) -> ToxicityModel:
     """Gradient descent (Adam) on the logistic loss plus the squared score changes of swaps."""
     number = {p: i for i, p in enumerate(parts)}
-    swaps = np.array(
-        [(number[a], number[b]) for group in IDENTITY_TERMS for a in group for b in group if a != b], dtype=np.int64
-    )
-    # A swap's score change is the same for every text that holds the term.
-    mentions = np.bincount(columns, minlength=len(parts))[swaps[:, 0]] + 1.0
+    swaps = [(a, b) for group in IDENTITY_TERMS for a in group for b in group if a != b]
+    # A swap takes away the term and its beginnings, and adds those of the other term.
+    swapped = np.zeros((len(swaps), len(parts)))
+    for row, (a, b) in zip(swapped, swaps, strict=True):
+        for word, sign in ((a, 1), (b, -1)):
+            for part in parts_of(word):
+                if part in number:
+                    row[number[part]] += sign
+    touched = np.flatnonzero(swapped.any(axis=0))
+    swapped = swapped[:, touched]
+    mentions = np.bincount(columns, minlength=len(parts))[[number[a] for a, _ in swaps]] + 1.0
     weights, base = np.zeros(len(parts)), np.zeros(1)
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, base)]
     for step in range(1, STEPS + 1):
         odds = base[0] + np.bincount(rows, weights=weights[columns], minlength=len(toxic))
         miss = (1 / (1 + np.exp(-odds)) - toxic) / len(toxic)
         slope = np.bincount(columns, weights=miss[rows], minlength=len(parts)) + SHRINKAGE / len(toxic) * weights
-        change = SWAP_WEIGHT * mentions * (weights[swaps[:, 0]] - weights[swaps[:, 1]]) / mentions.sum()
-        slope += np.bincount(swaps[:, 0], weights=change, minlength=len(parts))
-        slope -= np.bincount(swaps[:, 1], weights=change, minlength=len(parts))
+        change = SWAP_WEIGHT * mentions * (swapped @ weights[touched]) / mentions.sum()
+        slope[touched] += change @ swapped
         for value, gradient, (mean, square) in zip((weights, base), (slope, miss.sum(keepdims=True)), moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
