@@ -5,8 +5,9 @@ An unseen word is scored by its longest character n-grams that are known in some
 language, and by shorter ones only if none of those are.  The language with the
 highest sum over the whole text wins; the score is its share after normalising.
 
-The word and n-gram tables are fitted on a bounded sample of labelled documents
-(``SAMPLE_DOCS``) and bounded themselves (``KNOWN_WORDS``, ``KNOWN_GRAMS``).
+The word and n-gram tables are fitted on a bounded sample of each language's labelled
+documents (``SAMPLE_DOCS``) and hold each language's most frequent words and n-grams
+(``KNOWN_WORDS``, ``KNOWN_GRAMS``), so a rare language is learned like a common one.
 
 Rows: a text that is null or has no letters is ``und`` with score 0, as is every
 text when nothing is labelled.  Repeated rows are scored alike.  An empty table
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.llm.hashing import blocks
@@ -31,8 +32,8 @@ from drawlake.llm.remembered import Remembered
 from drawlake.llm.tables import bounded_sample, held_out, read
 
 SAMPLE_DOCS = 10_000
-KNOWN_WORDS = 100_000
-KNOWN_GRAMS = 200_000
+KNOWN_WORDS = 25_000
+KNOWN_GRAMS = 50_000
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -62,14 +63,20 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: dict[str, dict[int, float]], languages: int, limit: int) -> dict[str, tuple[float, ...]]:
-    """Smoothed log frequency of each key per language, less the mean over the languages."""
+    """Smoothed log frequency of each key per language, less the mean over the languages.
+
+    Keys are the ``limit`` most frequent ones of every language.
+    """
     totals = [1.0] * languages
     for seen in counts.values():
         for language, count in seen.items():
             totals[language] += count
-    common = sorted(counts, key=lambda k: (-sum(counts[k].values()), k))[:limit]
+    common: set[str] = set()
+    for language in range(languages):
+        own = [key for key, seen in counts.items() if language in seen]
+        common.update(sorted(own, key=lambda k: (-counts[k][language], k))[:limit])
     table = {}
-    for key in common:
+    for key in sorted(common):
         logs = [math.log((counts[key].get(i, 0) + 0.1) / totals[i]) for i in range(languages)]
         mean = sum(logs) / languages
         table[key] = tuple(x - mean for x in logs)
@@ -79,10 +86,11 @@ def _log_frequencies(counts: dict[str, dict[int, float]], languages: int, limit:
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """A model from the columns doc_id, text and lang of a bounded sample of ``labelled``."""
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sample = bounded_sample(labelled, F.col("doc_id"), SAMPLE_DOCS)
+    sample = bounded_sample(labelled, F.col("doc_id"), SAMPLE_DOCS, "lang")
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     counted = words.where("word != ''").groupBy("lang", "word").count()
-    rows = counted.orderBy(F.desc("count"), "lang", "word").limit(KNOWN_WORDS).collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    rows = counted.withColumn("rank", rank).where(F.col("rank") <= KNOWN_WORDS).drop("rank").collect()
     languages = tuple(sorted({r["lang"] for r in rows}))
     number = {language: i for i, language in enumerate(languages)}
     by_word: dict[str, dict[int, float]] = defaultdict(dict)

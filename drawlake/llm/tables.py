@@ -45,8 +45,14 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("long").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, doc_id: F.Column, limit: int) -> DataFrame:
-    """About ``limit`` of the rows, the same ones every time; all of them if there are no more."""
-    total = rows.count()
-    share = min(1.0, limit / max(total, 1))
-    return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < round(share * 1_000_000))
+def bounded_sample(rows: DataFrame, doc_id: F.Column, limit: int, kind: str | None = None) -> DataFrame:
+    """About ``limit`` of the rows, the same ones every time; all of them if there are no more.
+
+    With ``kind``, the name of a column, about ``limit`` of the rows of each of its values.
+    """
+    place = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
+    if kind is None:
+        share = min(1.0, limit / max(rows.count(), 1))
+        return rows.where(place < round(share * 1_000_000))
+    sizes = rows.groupBy(kind).agg(F.count("*").alias("kind_size"))
+    return rows.join(F.broadcast(sizes), kind).where(place * F.col("kind_size") < limit * 1_000_000).drop("kind_size")
