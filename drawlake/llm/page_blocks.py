@@ -14,6 +14,7 @@ INLINE = set(
     " sup time tt u var wbr".split()
 )
 NAME = re.compile(r"[a-z]+")
+COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,11 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, self.context, 2 * self.linked > len(text)))
         self.parts, self.context, self.linked = [], None, 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at i, closed as browsers close it; -1 if it is left open."""
+        comment = COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.finish_block()
@@ -85,12 +91,14 @@ def page_blocks(html: str) -> list[Block]:
     Unclosed and stray tags are tolerated; a tag or comment cut off by the end of
     the page is dropped.
     """
-    for begin, end in (("<!--", "-->"), ("<", ">")):
-        last = html.rfind(begin)
-        if last > html.rfind(end) and re.match(r"<[a-zA-Z/!?]|<\Z", html[last : last + 2]):
-            html = html[:last]
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"<[a-zA-Z/!?]|<\Z", html[last : last + 2]):
+        html = html[:last]
     reader = _Reader()
     reader.feed(html)
+    # What the parser has left begins with the comment that no mark closes.
+    if reader.rawdata.startswith("<!--"):
+        reader.rawdata = ""
     reader.close()
     reader.finish_block()
     return reader.blocks
