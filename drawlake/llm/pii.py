@@ -19,12 +19,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.llm.remembered import Remembered
 from drawlake.llm.tables import read, row_key, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -43,6 +46,7 @@ LEAST_SHARE = 0.5
 GENERALISE_BITS = 4.0
 REMOVE_BITS = 12.0
 WORDS_AT_ONCE = 100_000
+SIEVE_SIZE = 1 << 22
 
 Span = tuple[str, int, int]
 
@@ -119,15 +123,17 @@ def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(spans=spans, held=held, words=words)
 
 
-def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _occurrences(batches: Iterator[pd.DataFrame], sieve: np.ndarray) -> Iterator[pd.DataFrame]:
+    wanted = Remembered(lambda word: bool(sieve[zlib.crc32(word.encode("utf-8", "surrogatepass")) % SIEVE_SIZE]))
     columns = ["row_key", "word", "start", "end", "first"]
     rows = []
     for batch in batches:
         for key, text in zip(batch["row_key"], batch["text"], strict=True):
             seen: set[str] = set()
             for word, start, end in free_words(text, base_spans(text)):
-                rows.append((key, word, start, end, word not in seen))
-                seen.add(word)
+                if wanted[word]:
+                    rows.append((key, word, start, end, word not in seen))
+                    seen.add(word)
             if len(rows) >= WORDS_AT_ONCE:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -135,11 +141,27 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns)
 
 
-def disclosing_terms(found: DataFrame, occurrences: DataFrame) -> DataFrame:
+def occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """All places of the words in the texts, and of few others: row_key, word, start, end, first.
+
+    Tasks pass over most other words by a table of hashes, whose size does not
+    depend on the number of words; a join with ``words`` removes the rest.
+    """
+    places = words.select((F.crc32(F.col("word").cast("binary")) % SIEVE_SIZE).alias("place")).distinct().toArrow()
+    sieve = np.zeros(SIEVE_SIZE, dtype=bool)
+    sieve[places["place"].to_numpy()] = True
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    return texts.select("row_key", "text").mapInPandas(
+        lambda batches: _occurrences(batches, shared.value),
+        "row_key long, word string, start long, end long, first boolean",
+    )
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Words that disclose a protected value: word, bits (the most for any value).
 
     ``found`` has a row for each document, with the values it holds and, if there are
-    any, its words.  ``occurrences`` has all words of all documents.
+    any, its words.  ``texts`` has the row_key and text of all documents.
     """
     held = found.select("row_no", F.inline("held"))
     values = held.groupBy("value").agg(F.count("*").alias("value_docs"), F.count_distinct("place").alias("places"))
@@ -154,7 +176,8 @@ def disclosing_terms(found: DataFrame, occurrences: DataFrame) -> DataFrame:
         .agg(F.sum("docs").alias("together"), F.count("*").alias("places"))
     )
     pairs = stored(pairs.where(F.col("places") >= LEAST_SURROUNDINGS))
-    counted = occurrences.where("first").join(pairs.select("word").distinct(), "word", "left_semi")
+    candidates = pairs.select("word").distinct()
+    counted = occurrences(texts, candidates).where("first").join(candidates, "word", "left_semi")
     word_docs = counted.groupBy("word").agg(F.count("*").alias("word_docs"))
     total = F.broadcast(found.agg(F.count("*").alias("all_docs")))
     share = F.col("together") / F.col("word_docs")
@@ -188,10 +211,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             "held array<struct<value: string, place: long>>, words array<string>",
         )
     )
-    occurrences = texts.select("row_key", "text").mapInPandas(
-        _occurrences, "row_key long, word string, start long, end long, first boolean"
-    )
-    flagged = occurrences.join(stored(disclosing_terms(found, occurrences)), "word")
+    disclosing = stored(disclosing_terms(found, texts))
+    flagged = occurrences(texts, disclosing).join(disclosing, "word")
     span = F.concat_ws(":", F.lit(TERM), "start", "end").alias("span")
     # Rows equal in id and text share a key and have equal terms.
     terms = flagged.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", span, "bits"))).alias("terms"))
