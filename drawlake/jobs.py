@@ -282,14 +282,12 @@ def load_draw_history_job(spark, folder):
 
 def refresh_draw_snapshot_job(spark, folder):
     out = work_dir(spark, "refresh_draw_snapshot")
-    return refresh.write_snapshot(_raw(spark, folder), _pages(spark, folder), f"{out}/draws")
+    return refresh.write_snapshot(_raw(spark, folder), _pages(spark, folder), out)
 
 
 def incremental_draw_refresh_job(spark, folder):
     out = work_dir(spark, "incremental_draw_refresh")
-    return refresh.incremental_draw_refresh(
-        _raw(spark, folder), _pages(spark, folder), f"{out}/draws", runs_per_step=refresh.BACKFILL_RUNS_PER_STEP
-    )
+    return refresh.incremental_draw_refresh(_raw(spark, folder), _pages(spark, folder), out)
 
 
 def export_draws_csv_job(spark, folder):

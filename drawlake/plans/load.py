@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -15,8 +16,9 @@ from pyspark.sql.types import (
 )
 
 from drawlake.operators.clean import DRAW_COLUMNS, draws_from_parsed, rejection_reason, with_parsed_fields
+from drawlake.plans.guards import reliable_checkpoint
 from drawlake.plans.storage import is_complete
-from drawlake.sources.pages import ingest_draw_pages, unusable_pages
+from drawlake.sources.pages import decode_pages, records_of, unusable_of
 
 DRAWS_SCHEMA = StructType(
     [
@@ -60,7 +62,11 @@ def load_draw_history(raw: DataFrame, table_path: str, quarantine_path: str, ref
 
 
 def load_draw_pages(pages: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
-    """Store the flat records of all usable pages, and the unusable pages beside them; return the records."""
-    unusable_pages(pages).write.mode("overwrite").parquet(quarantine_path)
-    ingest_draw_pages(pages).write.mode("overwrite").parquet(records_path)
+    """Store the flat records of all usable pages, and the unusable pages beside them; return the records.
+
+    The pages are decoded once, into the checkpoint folder, for both tables.
+    """
+    decoded = reliable_checkpoint(decode_pages(pages).withColumn("body", F.when(~F.col("usable"), F.col("body"))))
+    unusable_of(decoded).write.mode("overwrite").parquet(quarantine_path)
+    records_of(decoded).write.mode("overwrite").parquet(records_path)
     return pages.sparkSession.read.parquet(records_path)

@@ -3,6 +3,7 @@ from datetime import datetime, timezone
 from drawlake import schemas
 from drawlake.plans.load import load_draw_pages
 from drawlake.sources import pages
+from drawlake.sources.json_files import scan_draws_json
 
 AT = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -57,3 +58,34 @@ def test_odd_arrays_and_numbers(spark, tmp_path):
     got = sorted((r.page_id, r.record_index, r.draw_date, r.multiplier) for r in records.collect())
     assert got == [(0, 3, "a", "2.50"), (0, 4, None, "1e1"), (4, 0, '"multiplier": 7, ', None)]
     assert sorted(r.page_id for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [1, 2, 3]
+
+
+def test_element_types_and_strict_numbers(spark):
+    # Bodies made up for the test: a string that looks like an object, and numbers that JSON doesn't have.
+    bodies = [
+        r'["{\"draw_date\": \"x\"}", {"draw_date": "{a}"}]',
+        '[{"multiplier": 1.2.3}]',
+        '[{"multiplier": 01}]',
+        '[{"multiplier": NaN}]',
+    ]
+    landed = spark.createDataFrame([(i, 9, AT, i, body) for i, body in enumerate(bodies)], schemas.DRAW_PAGES)
+    assert [(r.page_id, r.record_index, r.draw_date) for r in pages.ingest_draw_pages(landed).collect()] == [(0, 1, "{a}")]
+    assert sorted(r.page_id for r in pages.unusable_pages(landed).collect()) == [1, 2, 3]
+
+
+def test_json_files(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "lines").mkdir()
+    for page_id, _, body in BODIES:
+        if body is not None:
+            (tmp_path / "pages" / f"{page_id}.json").write_text(body.replace(",", ",\n"), encoding="utf-8")
+    lines = ['{"draw_date": "a", "multiplier": 2.50}', "", '{"draw_date": "b"}, {"draw_date": "c"}', '{"draw_date', "[]", "{}"]
+    (tmp_path / "lines" / "export").write_text("\n".join(lines))
+    found = scan_draws_json(spark, str(tmp_path / "pages"), str(tmp_path / "lines"), str(tmp_path / "quarantine"))
+    rows = {tuple(r) for r in found.collect()}
+    assert {r[1:] for r in rows if r[0] == "page"} == {
+        (r.page_id, r.draw_date, r.winning_numbers, r.multiplier) for r in pages.ingest_draw_pages(_pages(spark)).collect()
+    }
+    assert {r for r in rows if r[0] == "lines"} == {("lines", None, "a", None, "2.50"), ("lines", None, None, None, None)}
+    broken = [(r.format, r.page_id) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()]
+    assert sorted(broken, key=str) == [("lines", None)] * 3 + [("page", 5), ("page", 6), ("page", 7)]
