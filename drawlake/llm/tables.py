@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,10 @@ def bounded_sample(rows: DataFrame, doc_id: F.Column, limit: int, kind: str | No
         return rows.where(place < round(share * 1_000_000))
     sizes = rows.groupBy(kind).agg(F.count("*").alias("kind_size"))
     return rows.join(F.broadcast(sizes), kind).where(place * F.col("kind_size") < limit * 1_000_000).drop("kind_size")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table in the shared checkpoint folder; later steps read single columns of it."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
