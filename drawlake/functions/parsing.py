@@ -120,3 +120,12 @@ def year_month(ts: Column) -> Column:
     """The yyyy-MM month label of a zone-less UTC timestamp."""
     # Formatting functions would pass through the session time zone; the text does not.
     return F.substring(ts.cast("string"), 1, 7)
+
+
+def utc_time(ts: Column) -> Column:
+    """An instant as a zone-less timestamp holding UTC, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / F.lit(86_400_000_000))
+    seconds = ((micros - days * F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    start = F.make_timestamp_ntz(*[F.lit(x) for x in (1970, 1, 1, 0, 0, 0)])
+    return start + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds)

@@ -13,7 +13,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drawlake.operators import approx, audit, backtest, clean, frequency, hotcold, matching, snapshot, tickets
+from drawlake.operators import (
+    approx,
+    audit,
+    backtest,
+    clean,
+    corrections,
+    frequency,
+    hotcold,
+    matching,
+    presence,
+    shifts,
+    snapshot,
+    tickets,
+)
 from drawlake.plans import exports, load, refresh, reports, ticket_jobs
 from drawlake.plans.guards import reliable_checkpoint
 from drawlake.session import ensure_checkpoint_dir
@@ -65,6 +78,12 @@ def _balls_once(spark: SparkSession, folder: str) -> DataFrame:
     return reliable_checkpoint(_balls(spark, folder))
 
 
+def _current_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """The current draw table, from all landed records and refresh pages."""
+    ensure_checkpoint_dir(spark)
+    return reliable_checkpoint(snapshot.refresh_draw_snapshot(_raw(spark, folder), _pages(spark, folder)))
+
+
 # Sources and cleaning.
 def scan_ordered_page_job(spark, folder):
     return scan_ordered_page(_raw(spark, folder), limit=5000, offset=200)
@@ -111,6 +130,11 @@ def record_fetch_audit_job(spark, folder):
     return audit.record_fetch_audit(_raw(spark, folder))
 
 
+def draw_pages_records_audit_job(spark, folder):
+    ensure_checkpoint_dir(spark)
+    return corrections.draw_pages_records_audit(_raw(spark, folder), _pages(spark, folder))
+
+
 def repeated_draw_dates_job(spark, folder):
     return audit.repeated_draw_dates(_draws(spark, folder))
 
@@ -205,6 +229,20 @@ def approx_win_percentage_job(spark, folder):
     return approx.approx_win_percentage(_balls(spark, folder))
 
 
+def number_streaks_job(spark, folder):
+    return presence.number_streaks(_draws_once(spark, folder))
+
+
+def number_correlation_job(spark, folder):
+    ensure_checkpoint_dir(spark)
+    return presence.number_correlation(_draws(spark, folder))
+
+
+def hot_cold_shift_alerts_job(spark, folder):
+    """On the current draws, corrections included."""
+    return shifts.hot_cold_shift_alerts(clean.explode_numbers(_current_draws(spark, folder)), 100, 10)
+
+
 # Tickets.
 def validate_tickets_job(spark, folder):
     return tickets.validate_tickets(_tickets(spark, folder))
@@ -312,6 +350,13 @@ def backtest_ticket_table_job(spark, folder):
     )
 
 
+def settle_tickets_job(spark, folder):
+    out = work_dir(spark, "settle_tickets")
+    return ticket_jobs.settle_ticket_table(
+        _tickets(spark, folder), _current_draws(spark, folder), f"{out}/settled", f"{out}/quarantine"
+    )
+
+
 def dashboard_refresh_job(spark, folder):
     return reports.dashboard_refresh(_draws_once(spark, folder), work_dir(spark, "dashboard_refresh"))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from drawlake.operators.backtest import backtest_best_match, best_match_distribution
 from drawlake.operators.matching import match_exact
-from drawlake.operators.tickets import invalid_tickets
+from drawlake.operators.settle import settle_tickets
+from drawlake.operators.tickets import distinct_tickets, failed_rule, invalid_tickets
+from drawlake.plans.guards import reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, Rules
 
 
@@ -27,3 +30,17 @@ def backtest_ticket_table(tickets: DataFrame, draws: DataFrame, best_path: str,
     backtest_best_match(tickets, draws, n, rules).write.mode("overwrite").parquet(best_path)
     best_match_distribution(tickets, draws, n, rules).write.mode("overwrite").parquet(distribution_path)
     return spark.read.parquet(best_path)
+
+
+def settle_ticket_table(tickets: DataFrame, draws: DataFrame, settled_path: str, quarantine_path: str,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Quarantine invalid tickets with their failed rule, and store each valid one with the draw it plays in.
+
+    ``draws`` are the current draws, in which a corrected draw counts only as it is now.
+    """
+    checked = reliable_checkpoint(distinct_tickets(tickets).withColumn("failed_rule", failed_rule(rules)))
+    invalid = checked.where("failed_rule IS NOT NULL").select("ticket_id", "white", "pb", "failed_rule")
+    invalid.write.mode("overwrite").parquet(quarantine_path)
+    valid = checked.where("failed_rule IS NULL").select("ticket_id", "entered_at", F.array_sort("white").alias("white_sorted"), "pb")
+    settle_tickets(valid, draws, rules).write.mode("overwrite").parquet(settled_path)
+    return tickets.sparkSession.read.parquet(settled_path)
