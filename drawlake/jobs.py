@@ -72,10 +72,10 @@ def _draws_once(spark: SparkSession, folder: str) -> DataFrame:
     return reliable_checkpoint(_draws(spark, folder))
 
 
-def _balls_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Ball rows written once to the checkpoint folder, for jobs that read them in several passes."""
+def _ball_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ball counts per pool, timestamp and number, stored once for the trend jobs, which read them in several passes."""
     ensure_checkpoint_dir(spark)
-    return reliable_checkpoint(_balls(spark, folder))
+    return reliable_checkpoint(clean.count_balls(_draws(spark, folder)))
 
 
 def _current_draws(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +149,12 @@ def monthly_number_counts_job(spark, folder):
 
 
 def frequency_heatmap_job(spark, folder):
-    return frequency.frequency_heatmap(_balls_once(spark, folder), "white")
+    return frequency.frequency_heatmap(_ball_counts(spark, folder), "white", weight="times")
 
 
 def frequency_matrix_job(spark, folder):
     """The heat map with one column per white number."""
-    return frequency.frequency_matrix(_balls_once(spark, folder), "white")
+    return frequency.frequency_matrix(_ball_counts(spark, folder), "white", weight="times")
 
 
 def monthly_draw_totals_job(spark, folder):
@@ -178,7 +178,7 @@ def top_bottom_numbers_job(spark, folder):
 
 
 def top_bottom_trends_job(spark, folder):
-    return frequency.top_bottom_trends(_balls_once(spark, folder), 5, 1)
+    return frequency.top_bottom_trends(_ball_counts(spark, folder), 5, 1, weight="times")
 
 
 def recent_draws_job(spark, folder):
@@ -194,31 +194,35 @@ def latest_draw_summary_job(spark, folder):
 
 
 def hot_cold_scores_job(spark, folder):
-    return hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100)
+    return hotcold.hot_cold_scores(_ball_counts(spark, folder), "white", 100, weight="times")
 
 
 def hot_cold_both_pools_job(spark, folder):
-    return hotcold.hot_cold_both_pools(_balls_once(spark, folder), 100)
+    return hotcold.hot_cold_both_pools(_ball_counts(spark, folder), 100, weight="times")
+
+
+def hot_cold_both_pools_sweep_job(spark, folder):
+    return hotcold.hot_cold_both_pools_sweep(_ball_counts(spark, folder), hotcold.DASHBOARD_WINDOWS, weight="times")
 
 
 def hot_cold_window_sweep_job(spark, folder):
-    return hotcold.hot_cold_window_sweep(_balls_once(spark, folder), hotcold.DASHBOARD_WINDOWS, "white")
+    return hotcold.hot_cold_window_sweep(_ball_counts(spark, folder), hotcold.DASHBOARD_WINDOWS, "white", weight="times")
 
 
 def walk_forward_hot_cold_job(spark, folder):
-    return hotcold.walk_forward_hot_cold(_balls_once(spark, folder), 100, "white")
+    return hotcold.walk_forward_hot_cold(_ball_counts(spark, folder), 100, "white", weight="times")
 
 
 def hottest_coldest_job(spark, folder):
-    return hotcold.hottest_coldest(hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100), 10)
+    return hotcold.hottest_coldest(hotcold.hot_cold_scores(_ball_counts(spark, folder), "white", 100, weight="times"), 10)
 
 
 def strongest_signals_job(spark, folder):
-    return hotcold.strongest_signals(hotcold.hot_cold_scores(_balls_once(spark, folder), "white", 100), 60)
+    return hotcold.strongest_signals(hotcold.hot_cold_scores(_ball_counts(spark, folder), "white", 100, weight="times"), 60)
 
 
 def hot_cold_report_job(spark, folder):
-    return reports.hot_cold_report(_balls_once(spark, folder), "white", 100, 10, 60)
+    return reports.hot_cold_report(_ball_counts(spark, folder), "white", 100, 10, 60, weight="times")
 
 
 def approx_distinct_draws_per_month_job(spark, folder):
@@ -240,7 +244,7 @@ def number_correlation_job(spark, folder):
 
 def hot_cold_shift_alerts_job(spark, folder):
     """On the current draws, corrections included."""
-    return shifts.hot_cold_shift_alerts(clean.explode_numbers(_current_draws(spark, folder)), 100, 10)
+    return shifts.hot_cold_shift_alerts(reliable_checkpoint(clean.count_balls(_current_draws(spark, folder))), 100, 10, "times")
 
 
 # Tickets.

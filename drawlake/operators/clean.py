@@ -114,6 +114,21 @@ def explode_numbers(draws: DataFrame) -> DataFrame:
     )
 
 
+def count_balls(draws: DataFrame) -> DataFrame:
+    """How often each number came up at each draw timestamp, per pool, as ``times``.
+
+    The trend operators take this table in place of ball rows, with ``weight="times"``.
+    """
+    return explode_numbers(draws).groupBy("is_powerball", "year_month", "draw_date", "number").agg(
+        F.count(F.lit(1)).alias("times")
+    )
+
+
+def ball_rows(weight: str | None = None) -> Column:
+    """The number of ball rows in a group: of the rows themselves, or of counts in a column."""
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
 def pool_filter(pool: str) -> Column:
     """Predicate selecting one pool: 'white', 'bonus' or 'both'."""
     if pool == "white":

@@ -1,7 +1,8 @@
 """Monthly frequencies, hit rates, all-time counts and top/bottom numbers.
 
 Counts are of ball rows (a repeated draw row counts again); hit rates count
-distinct draw timestamps on both sides.  Every aggregation is partial + final,
+distinct draw timestamps on both sides.  ``weight`` names the column of a table
+that holds counts of ball rows instead of the rows.  Every aggregation is partial + final,
 so a month or a number holding a large share of the rows is combined
 map-side before the shuffle.
 """
@@ -12,23 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drawlake.operators.clean import pool_filter
+from drawlake.operators.clean import ball_rows, pool_filter
 from drawlake.plans.guards import bounded_values
 
 # Most columns of the wide frequency matrix; the heat map's cells have no such limit.
 MAX_MATRIX_COLUMNS = 10_000
 
 
-def monthly_number_counts(balls: DataFrame, pool: str = "white") -> DataFrame:
+def monthly_number_counts(balls: DataFrame, pool: str = "white", weight: str | None = None) -> DataFrame:
     """Ball rows per month and number of one pool."""
     return (
         balls.filter(pool_filter(pool))
         .groupBy("year_month", "number")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(ball_rows(weight).alias("count"))
     )
 
 
-def frequency_heatmap(balls: DataFrame, pool: str = "white", numbers: list[int] | None = None) -> DataFrame:
+def frequency_heatmap(balls: DataFrame, pool: str = "white", numbers: list[int] | None = None,
+                      weight: str | None = None) -> DataFrame:
     """The month x number frequency matrix of one pool, as zero-filled cells.
 
     The number axis is every number of the pool (or the given list).  The cells,
@@ -40,18 +42,19 @@ def frequency_heatmap(balls: DataFrame, pool: str = "white", numbers: list[int]
     if numbers is not None:
         axis = balls.sparkSession.createDataFrame([(int(n),) for n in sorted(set(numbers))], "number int")
     cells = pool_balls.select("year_month").distinct().crossJoin(axis)
-    counts = monthly_number_counts(pool_balls, "both")
+    counts = monthly_number_counts(pool_balls, "both", weight)
     return cells.join(counts, ["year_month", "number"], "left").select(
         "year_month", "number", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
 
 
-def frequency_matrix(balls: DataFrame, pool: str = "white", numbers: list[int] | None = None) -> DataFrame:
+def frequency_matrix(balls: DataFrame, pool: str = "white", numbers: list[int] | None = None,
+                     weight: str | None = None) -> DataFrame:
     """The heat map in wide form: one row per month, one column per number, ascending."""
     pool_balls = balls.filter(pool_filter(pool))
     if numbers is None:
         numbers = bounded_values(pool_balls.select("number").distinct(), "number", MAX_MATRIX_COLUMNS)
-    wide = pool_balls.groupBy("year_month").pivot("number", sorted(int(n) for n in numbers)).count()
+    wide = pool_balls.groupBy("year_month").pivot("number", sorted(int(n) for n in numbers)).agg(ball_rows(weight))
     return wide.fillna(0).orderBy("year_month")
 
 
@@ -108,19 +111,20 @@ def win_percentage(balls: DataFrame, numbers: list[int], pool: str = "white") ->
     )
 
 
-def number_frequency(balls: DataFrame) -> DataFrame:
+def number_frequency(balls: DataFrame, weight: str | None = None) -> DataFrame:
     """All-time ball rows per pool and number."""
-    return balls.groupBy("is_powerball", "number").agg(F.count(F.lit(1)).alias("count"))
+    return balls.groupBy("is_powerball", "number").agg(ball_rows(weight).alias("count"))
 
 
-def top_bottom_numbers(balls: DataFrame, k_white: int = 5, k_bonus: int = 1) -> DataFrame:
+def top_bottom_numbers(balls: DataFrame, k_white: int = 5, k_bonus: int = 1,
+                       weight: str | None = None) -> DataFrame:
     """The k most and k least frequent numbers of each pool.
 
     Both sides use one order, count descending then number ascending; the
     bottom side is the tail of that order, so the rarest number is last.
     The windows run over the per-number counts, one small partition per pool.
     """
-    freq = number_frequency(balls)
+    freq = number_frequency(balls, weight)
     desc_order = Window.partitionBy("is_powerball").orderBy(F.desc("count"), F.asc("number"))
     asc_order = Window.partitionBy("is_powerball").orderBy(F.asc("count"), F.desc("number"))
     k = F.when(F.col("is_powerball"), F.lit(k_bonus)).otherwise(F.lit(k_white))
@@ -145,9 +149,10 @@ def top_bottom_numbers(balls: DataFrame, k_white: int = 5, k_bonus: int = 1) ->
     return top.unionByName(bottom)
 
 
-def top_bottom_trends(balls: DataFrame, k_white: int = 5, k_bonus: int = 1) -> DataFrame:
+def top_bottom_trends(balls: DataFrame, k_white: int = 5, k_bonus: int = 1,
+                      weight: str | None = None) -> DataFrame:
     """Monthly hit rates of each pool's top and bottom numbers, labelled by side."""
-    chosen = top_bottom_numbers(balls, k_white, k_bonus).select("is_powerball", "side", "number")
+    chosen = top_bottom_numbers(balls, k_white, k_bonus, weight).select("is_powerball", "side", "number")
     rates = win_percentage_all_numbers(balls).select("is_powerball", "year_month", "number", "win_pct")
     # chosen holds at most 2 * (k_white + k_bonus) rows.
     return rates.join(F.broadcast(chosen), ["is_powerball", "number"]).select(

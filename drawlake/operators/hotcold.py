@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
-from drawlake.operators.clean import pool_filter
+from drawlake.operators.clean import ball_rows, pool_filter
 from drawlake.operators.frequency import recent_draws
 from drawlake.plans.guards import scalar
 
@@ -70,7 +70,7 @@ def hot_cold_window_sweep(
     for w in windows:
         _check_window(w)
     schema = StructType([StructField("window", IntegerType())] + _SCORE_FIELDS)
-    n_rows = F.sum(weight) if weight else F.count(F.lit(1))
+    n_rows = ball_rows(weight)
     pool_balls = balls.filter(pool_filter(pool)).select("draw_date", "number", *([weight] if weight else []))
     spark = balls.sparkSession
     distinct_draws = scalar(pool_balls.agg(F.count_distinct("draw_date").alias("d")), "d") or 0
@@ -116,13 +116,19 @@ def hot_cold_scores(balls: DataFrame, pool: str = "white", window: int = 100, we
     )
 
 
-def hot_cold_both_pools(balls: DataFrame, window: int = 100) -> DataFrame:
+def hot_cold_both_pools_sweep(balls: DataFrame, windows: Iterable[int] = DASHBOARD_WINDOWS,
+                              weight: str | None = None) -> DataFrame:
+    """Scores of the white and the bonus pool for several windows, each pool on its own."""
+    white, bonus = (
+        hot_cold_window_sweep(balls, windows, pool, weight).select(F.lit(flag).alias("is_powerball"), "window", *SCORE_COLUMNS)
+        for pool, flag in (("white", False), ("bonus", True))
+    )
+    return white.unionByName(bonus)
+
+
+def hot_cold_both_pools(balls: DataFrame, window: int = 100, weight: str | None = None) -> DataFrame:
     """Scores of the white and the bonus pool in one run, each pool on its own."""
-    parts = []
-    for pool, flag in (("white", False), ("bonus", True)):
-        scores = hot_cold_window_sweep(balls, [window], pool).drop("window")
-        parts.append(scores.select(F.lit(flag).alias("is_powerball"), *SCORE_COLUMNS))
-    return parts[0].unionByName(parts[1])
+    return hot_cold_both_pools_sweep(balls, [window], weight).drop("window")
 
 
 def hottest_coldest(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -144,7 +150,8 @@ def strongest_signals(scores: DataFrame, n: int = 60) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *SCORE_COLUMNS)
 
 
-def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "white") -> DataFrame:
+def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "white",
+                          weight: str | None = None) -> DataFrame:
     """Scores as they stood at the end of each month, from the draws up to that month.
 
     Let C(M) be the distinct timestamps up to month M (a running sum over the
@@ -157,7 +164,7 @@ def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "whit
     """
     _check_window(window)
     w = window
-    pool_balls = balls.filter(pool_filter(pool)).select("draw_date", "year_month", "number")
+    pool_balls = balls.filter(pool_filter(pool)).select("draw_date", "year_month", "number", *([weight] if weight else []))
 
     # One row per month: a dimension bounded by the calendar, numbered in order.
     months = pool_balls.groupBy("year_month").agg(F.count_distinct("draw_date").alias("cnt"))
@@ -190,11 +197,11 @@ def walk_forward_hot_cold(balls: DataFrame, window: int = 100, pool: str = "whit
         .filter((F.col("idx") > F.col("cum") - w) & (F.col("idx") <= F.col("cum")))
         .select("draw_date", "as_of_month")
     )
-    per_ts = pool_balls.groupBy("draw_date", "number").agg(F.count(F.lit(1)).alias("n"))
+    per_ts = pool_balls.groupBy("draw_date", "number").agg(ball_rows(weight).alias("n"))
     recent = per_ts.join(recent_pairs, "draw_date").groupBy("as_of_month", "number").agg(F.sum("n").alias("recent"))
 
     # Running totals on the month x number grid, from each number's first month.
-    monthly = pool_balls.groupBy("year_month", "number").agg(F.count(F.lit(1)).alias("n"))
+    monthly = pool_balls.groupBy("year_month", "number").agg(ball_rows(weight).alias("n"))
     first_seen = monthly.groupBy("number").agg(F.min("year_month").alias("first_month"))
     grid = months.select(F.col("year_month").alias("as_of_month"), F.col("cum").alias("draws")).join(
         first_seen, F.col("as_of_month") >= F.col("first_month")

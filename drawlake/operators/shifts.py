@@ -10,10 +10,10 @@ from drawlake.operators.hotcold import walk_forward_hot_cold
 from drawlake.plans.guards import reliable_checkpoint
 
 
-def monthly_scores(balls: DataFrame, window: int = 100) -> DataFrame:
+def monthly_scores(balls: DataFrame, window: int = 100, weight: str | None = None) -> DataFrame:
     """The scores of both pools as they stood at the end of each month, each pool on its own."""
     pools = [
-        walk_forward_hot_cold(balls, window, pool).select(F.lit(bonus).alias("is_powerball"), "as_of_month", "number", "score")
+        walk_forward_hot_cold(balls, window, pool, weight).select(F.lit(bonus).alias("is_powerball"), "as_of_month", "number", "score")
         for pool, bonus in (("white", False), ("bonus", True))
     ]
     return pools[0].unionByName(pools[1])
@@ -32,12 +32,12 @@ def monthly_extremes(scores: DataFrame, k: int = 10) -> DataFrame:
     return sides[0].unionByName(sides[1])
 
 
-def hot_cold_shift_alerts(balls: DataFrame, window: int = 100, k: int = 10) -> DataFrame:
+def hot_cold_shift_alerts(balls: DataFrame, window: int = 100, k: int = 10, weight: str | None = None) -> DataFrame:
     """One row for each number that joined or left the hottest or coldest of its pool since the month scored before.
 
     The first scored month gives none; a number that moves from one side to the other gives two.
     """
-    scores = reliable_checkpoint(monthly_scores(balls, window))
+    scores = reliable_checkpoint(monthly_scores(balls, window, weight))
     now = reliable_checkpoint(monthly_extremes(scores, k))
     # One row for each pool and month.
     months = scores.select("is_powerball", "as_of_month").distinct()
