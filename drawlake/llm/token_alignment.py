@@ -34,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE_MARK = "▁"
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<int>"
+SLICE_ROWS = 512  # documents whose links are counted or scored at once
+
 SCORED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 )
@@ -162,6 +164,13 @@ def align_tokens(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFram
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, which bounds the tables made of their links."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:
     """How often each pair of ids is linked in all texts, and whether its second id has no more frequent one.
 
@@ -171,7 +180,7 @@ def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"pair": pa.array([], pa.int32()), "links": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in slices(batches):
             pairs = batch["pairs"].flatten()
             own = pa.table({"pair": pairs, "links": np.ones(len(pairs), np.int64)})
             total = pa.concat_tables([total, own]).group_by("pair", use_threads=False).aggregate([("links", "sum")])
@@ -194,7 +203,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = pa.ipc.open_stream(shared.value).read_all()
-        for batch in batches:
+        for batch in slices(batches):
             pairs = batch["pairs"]
             own = pa.table({"row": pc.list_parent_indices(pairs), "pair": pairs.flatten(), "times": np.ones(len(pairs.flatten()), np.int64)})
             own = own.group_by(["row", "pair"], use_threads=False).aggregate([("times", "sum")])
