@@ -19,15 +19,18 @@ from drawlake.operators import (
     backtest,
     clean,
     corrections,
+    forward,
     frequency,
     hotcold,
     matching,
+    pick_sets,
     presence,
     shifts,
     snapshot,
     tickets,
+    versions,
 )
-from drawlake.plans import exports, load, refresh, reports, ticket_jobs
+from drawlake.plans import exports, load, refresh, reports, ticket_jobs, trends
 from drawlake.plans.guards import reliable_checkpoint
 from drawlake.session import ensure_checkpoint_dir
 from drawlake.sources import health, pages
@@ -247,6 +250,10 @@ def hot_cold_shift_alerts_job(spark, folder):
     return shifts.hot_cold_shift_alerts(reliable_checkpoint(clean.count_balls(_current_draws(spark, folder))), 100, 10, "times")
 
 
+def hot_cold_forward_test_job(spark, folder):
+    return forward.hot_cold_forward_test(_ball_counts(spark, folder), 100, 10, "times")
+
+
 # Tickets.
 def validate_tickets_job(spark, folder):
     return tickets.validate_tickets(_tickets(spark, folder))
@@ -268,6 +275,10 @@ def pick_number_popularity_job(spark, folder):
     return tickets.pick_number_popularity(_tickets(spark, folder))
 
 
+def frequent_pick_sets_job(spark, folder):
+    return pick_sets.frequent_pick_sets(_tickets(spark, folder), 200)
+
+
 def approx_popular_picks_job(spark, folder):
     return approx.approx_popular_picks(_tickets(spark, folder), 0.01)
 
@@ -327,6 +338,18 @@ def refresh_draw_snapshot_job(spark, folder):
     return refresh.write_snapshot(_raw(spark, folder), _pages(spark, folder), out)
 
 
+def refresh_monthly_trends_job(spark, folder):
+    return trends.refresh_monthly_trends(
+        _raw(spark, folder), _pages(spark, folder), work_dir(spark, "refresh_monthly_trends")
+    )
+
+
+def draw_version_history_job(spark, folder):
+    path = work_dir(spark, "draw_version_history")
+    versions.draw_version_history(_raw(spark, folder), _pages(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def incremental_draw_refresh_job(spark, folder):
     out = work_dir(spark, "incremental_draw_refresh")
     return refresh.incremental_draw_refresh(_raw(spark, folder), _pages(spark, folder), out)
