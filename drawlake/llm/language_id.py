@@ -17,7 +17,6 @@ gives an empty result.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,7 +35,6 @@ KNOWN_WORDS = 25_000
 KNOWN_GRAMS = 50_000
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,7 @@ class LanguageModel:
 
     def evidence(self, token: str) -> tuple[float, ...] | None:
         """What a token says for each language; None if it has no letters."""
-        runs = LETTERS.findall(token.lower())
+        runs = "".join(c if c.isalpha() else " " for c in token.lower()).split()
         if not runs:
             return None
         return tuple(map(sum, zip(*(self.words.get(r) or self._by_grams(r) for r in runs), strict=True)))
@@ -108,6 +106,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
 
 def _identify(texts: list[str], model: LanguageModel, known: Remembered) -> tuple[list[str], list[float]]:
+    if not model.languages:
+        return [UNDETERMINED] * len(texts), [0.0] * len(texts)
     silent = (0.0,) * len(model.languages)
     languages, scores = [], []
     for part in blocks(texts):
@@ -120,7 +120,7 @@ def _identify(texts: list[str], model: LanguageModel, known: Remembered) -> tupl
         for own in tokens:
             at = codes[begin : begin + len(own)]
             begin += len(own)
-            if not silent or not lettered[at].any():
+            if not lettered[at].any():
                 languages.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

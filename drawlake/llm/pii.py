@@ -77,7 +77,8 @@ def base_spans(text: str) -> list[Span]:
     """All e-mail addresses, IP addresses, card and phone numbers, by kind, then start."""
     found = list(_emails(text))
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         if len(match[0]) <= 37:

@@ -158,7 +158,8 @@ def score_toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones not held out."""
     docs = read(spark, folder, "documents")
     labels = read(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
-    learned = docs.where(~held_out(F.col("doc_id"))).join(labels, F.col("doc_id") == F.col("labelled"))
+    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
+    learned = texts.join(labels, F.col("doc_id") == F.col("labelled"))
     found = score_toxicity(docs, fit_toxicity_model(learned.select("doc_id", "text", "toxic")))
     return found.select(
         "doc_id",
