@@ -25,8 +25,11 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    language = language_of(F.col("text"), learned_model(docs))
+    """Documents whose language can be told; texts without letters go. All stay where no language is labelled."""
+    model = learned_model(docs)
+    if not model.languages:
+        return docs
+    language = language_of(F.col("text"), model)
     return docs.where(language.getField("score") >= LEAST_LANGUAGE_SCORE)
 
 
