@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.llm.remembered import Remembered
-from drawlake.llm.tables import bounded_sample, held_out, read, row_key
+from drawlake.llm.tables import bounded_sample, held_out, read, row_key, stored
 
 SAMPLE_DOCS = 20_000
 TELLING_PARTS = 2_000
@@ -157,10 +157,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones not held out."""
     docs = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "toxic")
-    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    learned = texts.join(labels, F.col("doc_id") == F.col("labelled"))
-    found = score_toxicity(docs, fit_toxicity_model(learned.select("doc_id", "text", "toxic")))
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where("toxic in (0, 1)").where(~held_out(F.col("doc_id")))
+    # About SAMPLE_DOCS labels, however many there are; the texts stay where they are.
+    sample = F.broadcast(bounded_sample(labels, F.col("doc_id"), SAMPLE_DOCS))
+    learned = stored(docs.select("doc_id", "text").join(sample, "doc_id"))
+    found = score_toxicity(docs, fit_toxicity_model(learned))
     return found.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
