@@ -2,9 +2,10 @@
 
 Each round links every node's neighbours to the smallest node around it (first
 the larger neighbours, then the smaller ones), until the links are stars whose
-centre is the smallest node of the component.  Only aggregates over one node's
-links are formed, so a node with very many links needs no task of its own, and
-each round's links are stored in the checkpoint folder.
+centre is the smallest node of the component.  A node with very many links needs no
+task of its own: its smallest neighbour is found by pre-aggregation and then broadcast,
+or copied to several tasks if there are too many nodes.  Each round's links are stored
+in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.llm.tables import stored
+from drawlake.operators.skew import lookup_join
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
@@ -20,8 +22,8 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Links read (a, b) with a > b when ``larger`` is false.
-    smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    joined = links.join(smallest, "a")
+    smallest = stored(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("links")))
+    joined = lookup_join(links, smallest.drop("links"), ["a"], smallest, "links", ["b"])
     if larger:
         moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

@@ -6,9 +6,12 @@ the few labelled runs with the smallest hash and keeps them in text order, so tw
 documents share a sketch with a probability that follows their edit similarity.
 Documents that share a sketch are candidates.
 
-All texts that share a sketch are compared with each other.  A large group is cut
-into tiles, and every two tiles are compared in a task of their own: one matrix
-product counts the runs that their texts share, and only pairs that share enough
+All texts that share a sketch are compared, unless links connect them already.  A
+large group is dealt into tiles, twice, and each tile is compared by itself, which puts
+near copies into one class.  If a group is not one
+class by then, its texts are grouped again by their rarest runs, one of which any two
+texts similar enough must share; that parts texts that only have a common passage.
+There, texts outside the largest class are compared with all others.  One matrix product counts the runs that the texts of a tile share, and only pairs that share enough
 are aligned.  A pair is a link if the runs matched in order, within the band of
 shifts that the threshold allows, make up at least ``similarity`` of all runs of
 both.  Classes are the connected components of the links.
@@ -31,13 +34,17 @@ from pyspark.sql import functions as F
 from drawlake.llm.components import components
 from drawlake.llm.hashing import blocks, mix, range_hashes, windows, word_hashes
 from drawlake.llm.tables import keep_rows, read, row_key, stored
+from drawlake.operators.skew import lookup_join
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 SAMPLED = 3
-TILE_TEXTS = 128
+# A tile is compared in one task: at most so many texts, holding about so many runs.
+TILE_TEXTS = 2048
+TILE_RUNS = 1 << 20
 COLUMNS_AT_ONCE = 4096
+FREQUENCY_PLACES = 1 << 20
 
 
 def labelled_runs(texts: list[str], width: int = RUN_WORDS) -> Iterator[tuple[int, np.ndarray]]:
@@ -108,11 +115,12 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMIL
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        keys, sketches = [], []
+        keys, sizes, sketches = [], [], []
         for key, runs in labelled_runs(batch.pop("text").tolist()):
             keys.append(key)
+            sizes.append(len(runs))
             sketches.append(sketch(runs) if len(runs) else None)
-        yield batch.assign(text_key=keys, sketches=sketches)
+        yield batch.assign(text_key=keys, n_runs=sizes, sketches=sketches)
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,59 +147,182 @@ def shared_runs(runs: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def group_links(runs: list[np.ndarray], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+def group_links(
+    runs: list[np.ndarray], similarity: float = SIMILARITY, classes: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links between the texts of a group, by place, that connect all that are similar enough.
 
-    A pair that earlier links connect already is not aligned.
+    A pair that earlier links connect already is not aligned, nor is one whose texts
+    have the same entry in ``classes``.
     """
     sizes = np.array([len(r) for r in runs])
     needed = similarity / (1 + similarity) * (sizes[:, None] + sizes)
-    roots, links = np.arange(len(runs)), []
-    for a, b in np.argwhere(np.triu(shared_runs(runs) >= needed - 1e-3, 1)).tolist():
-        if roots[a] != roots[b] and alignment_similarity(runs[a], runs[b], similarity) >= similarity:
-            roots[roots == roots[b]] = roots[a]
-            links.append((a, b))
+    roots = np.arange(len(runs)) if classes is None else np.unique(classes, return_inverse=True)[1]
+    if not roots.any() and len(roots) > 1:
+        return []
+    links = []
+    enough = np.triu(shared_runs(runs) >= needed - 1e-3, 1)
+    for a, others in enumerate(enough):
+        for b in np.flatnonzero(others & (roots != roots[a])).tolist():
+            if roots[a] != roots[b] and alignment_similarity(runs[a], runs[b], similarity) >= similarity:
+                roots[roots == roots[b]] = roots[a]
+                links.append((a, b))
     return links
 
 
-def comparison_groups(sketched: DataFrame, tile_texts: int = TILE_TEXTS) -> DataFrame:
-    """Groups of texts such that any two texts with a common sketch are together in one.
+def _tiles(texts: F.Column, runs: F.Column, tile_texts: int) -> F.Column:
+    """How many tiles hold so many texts with so many runs in all."""
+    return F.ceil(F.greatest(texts / tile_texts, runs / TILE_RUNS, F.lit(1)))
 
-    Columns sketch_no, sketch, tile and other name the group, text_key its members.
+
+def sketch_groups(sketched: DataFrame, tile_texts: int = TILE_TEXTS) -> DataFrame:
+    """The texts (text_key) of every group that shares a sketch.
+
+    A group is named by sketch_no and sketch; ``tiles`` says into how many tiles it is cut.
     """
-    texts = sketched.where("sketches is not null").groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    keys = stored(texts.select("text_key", F.posexplode("sketches").alias("sketch_no", "sketch")))
+    texts = sketched.where("sketches is not null").groupBy("text_key").agg(
+        F.first("n_runs").alias("n_runs"), F.first("sketches").alias("sketches")
+    )
+    keys = stored(texts.select("text_key", "n_runs", F.posexplode("sketches").alias("sketch_no", "sketch")))
     members = F.bit_xor(F.xxhash64("text_key")).alias("members")
-    sizes = keys.groupBy("sketch_no", "sketch").agg(F.count("*").alias("size"), members).where("size > 1")
+    sizes = keys.groupBy("sketch_no", "sketch").agg(F.count("*").alias("size"), F.sum("n_runs").alias("runs"), members)
     # Sketches shared by the same texts need one comparison.
-    chosen = sizes.groupBy("size", "members").agg(F.min(F.struct("sketch_no", "sketch")).alias("first"))
-    tiles = F.ceil(F.col("size") / tile_texts).alias("tiles")
-    shared = keys.join(chosen.select("first.*", tiles), ["sketch_no", "sketch"])
-    own = F.pmod(F.xxhash64("text_key", "sketch"), F.col("tiles")).alias("own")
-    # Two tiles together hold the pairs inside each as well.
-    paired = shared.select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("with"))
-    return paired.where("with != own or tiles = 1").select(
-        "sketch_no", "sketch", F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other"), "text_key"
+    same = sizes.where("size > 1").groupBy("size", "members")
+    chosen = same.agg(F.min(F.struct("sketch_no", "sketch")).alias("first"), F.max("runs").alias("runs"))
+    tiles = _tiles(F.col("size"), F.col("runs"), tile_texts).alias("tiles")
+    return keys.join(chosen.select("first.*", tiles), ["sketch_no", "sketch"])
+
+
+def dealt_tiles(groups: DataFrame) -> DataFrame:
+    """First comparison: the tiles of each group, which is dealt twice if it has several.
+
+    Classes that the tiles of the first deal keep apart meet in those of the second.
+    """
+    deals = F.explode(F.when(F.col("tiles") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("other")
+    return groups.select("sketch_no", "sketch", "tiles", "text_key", deals).select(
+        "sketch_no",
+        "sketch",
+        F.pmod(F.xxhash64("text_key", "sketch", "other"), F.col("tiles")).alias("tile"),
+        F.col("other").cast("long").alias("other"),
+        "text_key",
+        F.col("text_key").alias("class"),
+    )
+
+
+def _run_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(FREQUENCY_PLACES, dtype=np.int64)
+    for batch in batches:
+        for runs in batch["runs"]:
+            counts += np.bincount(np.frombuffer(runs, "<u8") % FREQUENCY_PLACES, minlength=FREQUENCY_PLACES)
+    places = np.flatnonzero(counts)
+    yield pd.DataFrame({"place": places, "texts": counts[places]})
+
+
+def run_frequencies(runs: DataFrame) -> np.ndarray:
+    """How often runs occur, counted in a table of fixed size by their hashes."""
+    counts = runs.select("runs").mapInPandas(_run_places, "place long, texts long")
+    found = counts.groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    frequencies = np.zeros(FREQUENCY_PLACES, dtype=np.int64)
+    frequencies[found["place"].to_numpy()] = found["texts"].to_numpy()
+    return frequencies
+
+
+def rarest(runs: np.ndarray, frequencies: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """So many of a text's rarest runs that every text similar enough has one of them among its own."""
+    count = len(runs) - int(np.ceil(similarity * len(runs) - 1e-6)) + 1
+    return runs[np.lexsort((runs, frequencies[runs % FREQUENCY_PLACES]))[:count]]
+
+
+def rare_run_groups(runs: DataFrame, similarity: float, tile_texts: int = TILE_TEXTS) -> DataFrame:
+    """Groups of texts of several classes with a rare run in common, cut into tiles.
+
+    ``runs`` has text_key, class and runs.  Any two texts of different classes that are
+    similar enough are together in a group.
+    """
+    frequencies = runs.sparkSession.sparkContext.broadcast(run_frequencies(runs))
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [rarest(np.frombuffer(r, "<u8"), frequencies.value, similarity) for r in batch.pop("runs")]
+            batch = batch.loc[batch.index.repeat([len(r) for r in own])]
+            yield batch.assign(run=np.concatenate(own).astype(np.int64))
+
+    texts = runs.select("text_key", "class", (F.length("runs") / 8).cast("long").alias("n_runs"), "runs")
+    held = stored(texts.mapInPandas(rare, "text_key long, class long, n_runs long, run long"))
+    classes = held.groupBy("run", "class").agg(
+        F.count("*").alias("texts"), F.sum("n_runs").alias("runs"), F.bit_xor(F.xxhash64("text_key")).alias("members")
     )
+    groups = classes.groupBy("run").agg(
+        F.sum("texts").alias("size"),
+        F.sum("runs").alias("runs"),
+        F.bit_xor("members").alias("members"),
+        F.count("*").alias("classes"),
+        F.max(F.struct("texts", "class", "runs")).alias("largest"),
+    )
+    # Runs shared by the same texts need one comparison.
+    chosen = groups.where("classes > 1").groupBy("size", "members").agg(
+        F.min(F.struct("run", "runs", "largest")).alias("first")
+    )
+    all_runs, largest = F.col("first.runs"), F.col("first.largest")
+    rest = _tiles(F.col("size") - largest.texts, all_runs - largest.runs, tile_texts)
+    return held.join(
+        chosen.select(
+            "first.run",
+            largest.getField("class").alias("largest"),
+            _tiles(F.col("size"), all_runs, tile_texts).alias("tiles"),
+            rest.alias("rest_tiles"),
+        ),
+        "run",
+    )
+
 
+def tiles_with_rest(groups: DataFrame) -> DataFrame:
+    """Second comparison: the texts outside a group's largest class with all its texts.
 
-def near_links(docs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    Two texts that are not in one class yet can't both be in the largest, so every
+    such pair meets.
+    """
+    group = [F.lit(-1).alias("sketch_no"), F.col("run").alias("sketch")]
+    own, other = (F.pmod(F.xxhash64("text_key", "run"), F.col(t)) for t in ("tiles", "rest_tiles"))
+    all_tiles, rest_tiles = (F.explode(F.sequence(F.lit(0), F.col(t) - 1)) for t in ("tiles", "rest_tiles"))
+    rest = groups.where("class != largest").select(*group, all_tiles.alias("tile"), other.alias("other"), "text_key", "class")
+    every = groups.select(*group, own.alias("tile"), rest_tiles.alias("other"), "text_key", "class")
+    return rest.unionByName(every).distinct()
+
+
+def unsettled(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts (text_key, class) of the groups in several tiles that are not one class by now."""
+    large = groups.where("tiles > 1").join(roots, F.col("text_key") == F.col("node"), "left")
+    large = stored(large.select("sketch_no", "sketch", "text_key", F.coalesce("root", "text_key").alias("class")))
+    classes = large.groupBy("sketch_no", "sketch").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+    mixed = classes.where("first != last").select("sketch_no", "sketch")
+    return large.join(mixed, ["sketch_no", "sketch"], "left_semi").select("text_key", "class").distinct()
+
+
+def near_links(docs: DataFrame, sketched: DataFrame, similarity: float, tile_texts: int = TILE_TEXTS) -> DataFrame:
     """Pairs (a, b) of text keys that connect all texts similar enough."""
-    groups = stored(comparison_groups(sketched))
+    groups = stored(sketch_groups(sketched, tile_texts))
     # The runs of the texts in some group, computed again from one copy of each.
-    grouped = groups.select("text_key").distinct()
-    copies = sketched.join(grouped, "text_key").groupBy("text_key").agg(F.min("row_key").alias("row_key"))
+    copies = sketched.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
+    copies = copies.join(groups.select("text_key").distinct(), "text_key")
     texts = docs.select("text", row_key(F.col("doc_id"), F.col("text")).alias("row_key")).join(copies, "row_key")
     one_each = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     runs = stored(one_each.mapInPandas(_runs, "text_key long, runs binary"))
 
     def linked(group: pd.DataFrame) -> pd.DataFrame:
         keys = group["text_key"].to_numpy()
-        links = group_links([np.frombuffer(r, "<u8") for r in group["runs"]], similarity)
+        links = group_links([np.frombuffer(r, "<u8") for r in group["runs"]], similarity, group["class"].to_numpy())
         return pd.DataFrame([(keys[a], keys[b]) for a, b in links], columns=["a", "b"], dtype="int64")
 
-    together = groups.join(runs, "text_key").groupBy("sketch_no", "sketch", "tile", "other")
-    return together.applyInPandas(linked, "a long, b long")
+    def compared(tiles: DataFrame) -> DataFrame:
+        together = tiles.join(runs, "text_key").groupBy("sketch_no", "sketch", "tile", "other")
+        return stored(together.applyInPandas(linked, "a long, b long"))
+
+    links = compared(dealt_tiles(groups))
+    if groups.where("tiles > 1").isEmpty():
+        return links
+    left = stored(runs.join(unsettled(groups, components(links)), "text_key"))
+    return links.unionByName(compared(tiles_with_rest(rare_run_groups(left, similarity, tile_texts))))
 
 
 def _classified(docs: DataFrame, similarity: float) -> DataFrame:
@@ -202,17 +333,18 @@ def _classified(docs: DataFrame, similarity: float) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    sketched = stored(
-        texts.mapInPandas(_sketched, "doc_id long, row_key long, row_no long, text_key long, sketches array<long>")
-    )
-    roots = components(near_links(docs, sketched, similarity))
-    members = sketched.join(roots, F.col("text_key") == F.col("node"), "left").select(
+    columns = "doc_id long, row_key long, row_no long, text_key long, n_runs long, sketches array<long>"
+    sketched = stored(texts.mapInPandas(_sketched, columns))
+    roots = components(near_links(docs, sketched, similarity)).withColumnRenamed("node", "text_key")
+    # One text or class may hold a large share of all rows.
+    copies = sketched.groupBy("text_key").agg(F.count("*").alias("copies"))
+    members = lookup_join(sketched, roots, ["text_key"], copies, "copies", ["row_no"], "left").select(
         "doc_id", "row_key", "row_no", F.coalesce("root", "text_key").alias("root")
     )
     # Rows without an id come last, so they name a class only if it has no other.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")).alias("first")
-    classes = members.groupBy("root").agg(first, F.count("*").alias("class_size"))
-    return members.join(classes, "root").select(
+    classes = stored(members.groupBy("root").agg(first, F.count("*").alias("class_size")))
+    return lookup_join(members, classes, ["root"], classes, "class_size", ["row_no"]).select(
         "doc_id",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
