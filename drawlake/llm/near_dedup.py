@@ -7,14 +7,16 @@ documents share a sketch with a probability that follows their edit similarity.
 Documents that share a sketch are candidates.
 
 All texts that share a sketch are compared, unless links connect them already.  A
-large group is dealt into tiles, twice, and each tile is compared by itself, which puts
-near copies into one class.  If a group is not one
-class by then, its texts are grouped again by their rarest runs, one of which any two
-texts similar enough must share; that parts texts that only have a common passage.
-There, texts outside the largest class are compared with all others.  One matrix product counts the runs that the texts of a tile share, and only pairs that share enough
-are aligned.  A pair is a link if the runs matched in order, within the band of
-shifts that the threshold allows, make up at least ``similarity`` of all runs of
-both.  Classes are the connected components of the links.
+large group is dealt into tiles, twice, and each tile is compared by itself, which
+puts near copies into one class.  If a group is not one class by then, its texts are
+grouped again by their rarest runs, one of which any two texts similar enough must
+share; that parts texts that only have a common passage.  There, texts outside the
+largest class are compared with all others.
+
+In a tile, one matrix product counts the runs that the texts share, and only pairs
+that share enough are aligned.  A pair is a link if the runs matched in order, within
+the band of shifts that the threshold allows, make up at least ``similarity`` of all
+runs of both.  Classes are the connected components of the links.
 
 Rows: texts of fewer than five words are one run; null and empty texts have none
 and equal each other.  Repeated rows are members of one class.  The smallest doc_id of a class

@@ -20,10 +20,12 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,17 +126,39 @@ def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(spans=spans, held=held, words=words)
 
 
+def _distinct_words(text: str) -> set[str]:
+    """The words of a text outside e-mail addresses; the other forms hold no letters."""
+    emails = list(_emails(text))
+    if emails:
+        return {word for word, _, _ in free_words(text, emails)}
+    return {word.lower() for word in set(WORD.findall(text))}
+
+
+def _wanted(sieve: np.ndarray) -> Remembered:
+    """Whether a word may be wanted, by its place in the table of hashes."""
+    return Remembered(lambda word: bool(sieve[zlib.crc32(word.encode("utf-8", "surrogatepass")) % SIEVE_SIZE]))
+
+
+def _word_docs(batches: Iterator[pd.DataFrame], sieve: np.ndarray) -> Iterator[pd.DataFrame]:
+    wanted, counts = _wanted(sieve), Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(word for word in _distinct_words(text) if wanted[word])
+            if len(counts) >= WORDS_AT_ONCE:
+                yield pd.DataFrame(counts.items(), columns=["word", "docs"])
+                counts.clear()
+    if counts:
+        yield pd.DataFrame(counts.items(), columns=["word", "docs"])
+
+
 def _occurrences(batches: Iterator[pd.DataFrame], sieve: np.ndarray) -> Iterator[pd.DataFrame]:
-    wanted = Remembered(lambda word: bool(sieve[zlib.crc32(word.encode("utf-8", "surrogatepass")) % SIEVE_SIZE]))
-    columns = ["row_key", "word", "start", "end", "first"]
-    rows = []
+    wanted, rows = _wanted(sieve), []
+    columns = ["row_key", "word", "start", "end"]
     for batch in batches:
         for key, text in zip(batch["row_key"], batch["text"], strict=True):
-            seen: set[str] = set()
-            for word, start, end in free_words(text, base_spans(text)):
-                if wanted[word]:
-                    rows.append((key, word, start, end, word not in seen))
-                    seen.add(word)
+            if any(wanted[word] for word in _distinct_words(text)):
+                words = free_words(text, list(_emails(text)))
+                rows += [(key, word, start, end) for word, start, end in words if wanted[word]]
             if len(rows) >= WORDS_AT_ONCE:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -142,19 +166,29 @@ def _occurrences(batches: Iterator[pd.DataFrame], sieve: np.ndarray) -> Iterator
         yield pd.DataFrame(rows, columns=columns)
 
 
-def occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """All places of the words in the texts, and of few others: row_key, word, start, end, first.
-
-    Tasks pass over most other words by a table of hashes, whose size does not
-    depend on the number of words; a join with ``words`` removes the rest.
-    """
+def _sieve(words: DataFrame) -> Broadcast:
+    """A table of hashes by which tasks pass over most other words; its size is fixed."""
     places = words.select((F.crc32(F.col("word").cast("binary")) % SIEVE_SIZE).alias("place")).distinct().toArrow()
     sieve = np.zeros(SIEVE_SIZE, dtype=bool)
     sieve[places["place"].to_numpy()] = True
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    return words.sparkSession.sparkContext.broadcast(sieve)
+
+
+def document_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """In how many texts each of the words stands: word, word_docs.  Tasks count before the shuffle."""
+    sieve = _sieve(words)
+    counts = texts.select("text").mapInPandas(lambda batches: _word_docs(batches, sieve.value), "word string, docs long")
+    return counts.groupBy("word").agg(F.sum("docs").alias("word_docs")).join(words, "word", "left_semi")
+
+
+def occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """All places of the words in the texts, and of few others: row_key, word, start, end.
+
+    A join with ``words`` removes the others.
+    """
+    sieve = _sieve(words)
     return texts.select("row_key", "text").mapInPandas(
-        lambda batches: _occurrences(batches, shared.value),
-        "row_key long, word string, start long, end long, first boolean",
+        lambda batches: _occurrences(batches, sieve.value), "row_key long, word string, start long, end long"
     )
 
 
@@ -177,9 +211,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.sum("docs").alias("together"), F.count("*").alias("places"))
     )
     pairs = stored(pairs.where(F.col("places") >= LEAST_SURROUNDINGS))
-    candidates = pairs.select("word").distinct()
-    counted = occurrences(texts, candidates).where("first").join(candidates, "word", "left_semi")
-    word_docs = counted.groupBy("word").agg(F.count("*").alias("word_docs"))
+    word_docs = document_counts(texts, pairs.select("word").distinct())
     total = F.broadcast(found.agg(F.count("*").alias("all_docs")))
     share = F.col("together") / F.col("word_docs")
     return (
