@@ -63,14 +63,16 @@ class TokenIds:
                 # A line break, which no piece of text holds, stands for the word's end.
                 ranks[bytes(symbols[c] for c in body) + b"\n" * (body != piece)] = number
         self.between = ranks[b"\n"]  # a line break alone separates words
+        # Words in recent use; a full table becomes the earlier one, which bounds their memory.
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n|\n", mergeable_ranks=ranks, special_tokens={})
 
     def _exact(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn(self, new: set[str]) -> None:
-        """Encode new words; a full table starts again, which bounds its memory."""
+        """Encode new words."""
         words = "\n".join(new)
         if self.unusual(words) or not unicodedata.is_normalized("NFC", words):
             odd = {w for w in new if self.unusual(w) or not unicodedata.is_normalized("NFC", w)}
@@ -88,9 +90,12 @@ class TokenIds:
         """The ids of every text, packed little-endian."""
         split = [[] if UNSPLIT(text) else text.split() for text in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > KEPT_WORDS:
-            self.known.clear()
-        self._learn(words.difference(self.known))
+        new = words.difference(self.known)
+        if 2 * (len(self.known) + len(new)) > KEPT_WORDS:
+            self.earlier, self.known, new = self.known, {}, words
+        again = new & self.earlier.keys()
+        self.known.update((word, self.earlier[word]) for word in again)
+        self._learn(new - again)
         ids = self.known.__getitem__
         return [
             self._exact(text) if UNSPLIT(text) else b"".join(map(ids, own))
