@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drawlake.operators.backtest import best_pattern, distribution_from_best, draw_window, pick_patterns, pick_table
+from drawlake.operators.backtest import best_patterns, distribution_from_best, draw_window, pick_table
 from drawlake.functions.subsets import subset_key
 from drawlake.operators.clean import pool_filter
 from drawlake.operators.tickets import failed_rule, valid_tickets
@@ -126,10 +126,7 @@ def approx_best_match_distribution(tickets: DataFrame, draws: DataFrame, n: int
     """
     sound = tickets.filter(failed_rule(rules).isNull()).select(F.array_sort("white").alias("white_sorted"), "pb")
     picks = reliable_checkpoint(pick_table(sound, rules))
-    scored = pick_patterns(picks, draw_window(draws, n), rules)
-    best = scored.select(best_pattern(F.col("patterns")).alias("b"), "tickets").select(
-        F.col("b.white_matches").alias("white_matches"), F.col("b.pb_match").alias("pb_match"), "tickets"
-    )
+    best = best_patterns(picks, draw_window(draws, n), rules)
     return distribution_from_best(best).select(
         "white_matches", "pb_match", F.col("pct").alias("pct_estimate")
     )

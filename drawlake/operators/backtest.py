@@ -15,6 +15,11 @@ counts for pairs with a bonus hit.  A k-set has 2^k subsets, so the work is
 linear in picks and draw rows: 32 keys each for 5 whites.  The empty subset
 occurs everywhere, so every pick meets at least one row of counts.
 
+The best pattern alone needs no counts: its white matches are the size of the
+largest subset of the pick that any draw row contains, and the bonus is hit when
+such a row has the pick's bonus number.  So a subset keeps only a bit for each
+bonus number, which is small enough to broadcast the subsets of up to 4 whites.
+
 Tickets are first reduced to distinct picks with their ticket counts, so a
 pick held by many tickets is scored once.  Per-ticket results join the pick
 results back with ``lookup_join``, which salts the hot picks.
@@ -23,6 +28,7 @@ results back with ``lookup_join``, which salts the hot picks.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +36,16 @@ from pyspark.sql.window import Window
 
 from drawlake.functions.subsets import subset_key, subset_keys
 from drawlake.operators.skew import BROADCAST_ROWS, lookup_join
-from drawlake.operators.tickets import valid_tickets
+from drawlake.operators.tickets import distinct_tickets, failed_rule
 from drawlake.plans.guards import fits, reliable_checkpoint
 from drawlake.rules import DEFAULT_RULES, NO_PB_LABEL, PB_LABEL, Rules
 
 # Subset sizes whose whole key space stays under this many keys are joined
 # by broadcast: their lookup table is bounded by the rules, not the data.
 SMALL_SUBSET_KEYS = 200_000
+# The same for tables that hold a few bits for each key instead of counts.
+SMALL_BIT_KEYS = 1_000_000
+BITS = 62
 
 PATTERN_TYPE = "array<struct<white_matches:int,pb_match:string,pairs:bigint>>"
 
@@ -55,24 +64,29 @@ def draw_window(draws: DataFrame, n: int | None) -> DataFrame:
     return draws.join(F.broadcast(latest), "draw_date")
 
 
-def _small_size(rules: Rules) -> int:
-    """The largest subset size whose keys, with those of all smaller sizes, stay under the bound."""
+def _small_size(rules: Rules, most: int) -> int:
+    """The largest subset size whose keys, with those of all smaller sizes, are at most ``most``."""
     size, keys = 0, 1
-    while size < rules.picks and keys + math.comb(rules.white_pool, size + 1) <= SMALL_SUBSET_KEYS:
+    while size < rules.picks and keys + math.comb(rules.white_pool, size + 1) <= most:
         size += 1
         keys += math.comb(rules.white_pool, size)
     return size
 
 
+def _draw_subsets(window: DataFrame, rules: Rules) -> DataFrame:
+    """The white subsets (key) of each distinct draw, with its bonus number and number of rows (n)."""
+    wset = F.array_sort(F.array_distinct(F.filter("white", lambda x: x.between(1, rules.white_pool))))
+    shapes = window.groupBy(wset.alias("wset"), "pb").agg(F.count(F.lit(1)).alias("n"))
+    return shapes.select(F.explode(subset_keys(F.col("wset"), rules.white_pool + 1, rules.picks)).alias("key"), "pb", "n")
+
+
 def draw_subset_counts(window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per white subset (key): draw rows containing it, in total and by bonus number.
 
     Only numbers a valid ticket can hold (1..white_pool) enter the subsets.
     ``by_pb`` holds one count for each bonus number 1..bonus_pool, in order.
     """
-    wset = F.array_sort(F.array_distinct(F.filter("white", lambda x: x.between(1, rules.white_pool))))
-    shapes = window.groupBy(wset.alias("wset"), "pb").agg(F.count(F.lit(1)).alias("n"))
-    keys = shapes.select(F.explode(subset_keys(F.col("wset"), rules.white_pool + 1, rules.picks)).alias("key"), "pb", "n")
+    keys = _draw_subsets(window, rules)
     with_pb = [F.sum(F.when(F.col("pb") == b, F.col("n")).otherwise(0)) for b in range(1, rules.bonus_pool + 1)]
     return keys.groupBy("key").agg(F.sum("n").alias("total"), F.array(*with_pb).alias("by_pb"))
 
@@ -102,15 +116,14 @@ def pick_table(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each pick, how many window rows give each of the 2 (k + 1) patterns.
+def _pick_subsets(picks: DataFrame, rules: Rules) -> DataFrame:
+    keys = subset_keys(F.col("white_sorted"), rules.white_pool + 1, rules.picks)
+    return picks.select("pick_key", "pb", "tickets", F.explode(keys).alias("key"))
 
-    ``picks`` has pick_key, white_sorted (k distinct whites in range), pb and
-    tickets.  Returns pick_key, tickets and ``patterns``: an array of
-    (white_matches, pb_match, pairs), best pattern first, covering every
-    pattern (pairs may be 0).
-    """
-    k, base = rules.picks, rules.white_pool + 1
+
+def _counted_subsets(picks: DataFrame, window: DataFrame, rules: Rules) -> DataFrame:
+    """The subsets (key) of each pick that draw rows contain, with the counts of ``draw_subset_counts``."""
+    base = rules.white_pool + 1
     # Without any draw row, the empty subset still counts nothing for every pick.
     nothing = picks.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("key"),
@@ -118,23 +131,29 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
         F.array_repeat(F.lit(0).cast("long"), rules.bonus_pool).alias("by_pb"),
     )
     counts = reliable_checkpoint(draw_subset_counts(window, rules).unionByName(nothing))
-    subs = picks.select("pick_key", "pb", "tickets", F.explode(subset_keys(F.col("white_sorted"), base, k)).alias("key"))
+    subs = _pick_subsets(picks, rules)
     if fits(counts, BROADCAST_ROWS):
         joined = subs.join(F.broadcast(counts), "key")
     else:
         # The small subsets' counts are bounded by their key space.  A large subset is
         # shared by few picks, so its join has no hot key.
-        is_small = F.col("key") < base ** _small_size(rules)
+        is_small = F.col("key") < base ** _small_size(rules, SMALL_SUBSET_KEYS)
         joined = subs.filter(is_small).join(F.broadcast(counts.filter(is_small)), "key")
         joined = joined.unionByName(subs.filter(~is_small).join(counts.filter(~is_small), "key"))
 
+    return joined
+
+
+def _patterns(subsets: DataFrame, by: list[str], weight: Column, rules: Rules) -> DataFrame:
+    """The pairs of each pattern in groups of ``_counted_subsets``, each pick counted ``weight`` times."""
+    k, base = rules.picks, rules.white_pool + 1
+
     def summed(value: Column, size: int) -> Column:
         of_size = F.col("key").between(base ** (size - 1), base**size - 1) if size else F.col("key") == 0
-        return F.sum(F.when(of_size, value).otherwise(0))
+        return F.coalesce(F.sum(F.when(of_size, value * weight).otherwise(0)), F.lit(0))
 
     with_bonus = F.get("by_pb", F.col("pb") - 1)
-    per_pick = joined.groupBy("pick_key").agg(
-        F.first("tickets").alias("tickets"),
+    sums = subsets.groupBy(*by).agg(
         *[summed(F.col("total"), s).alias(f"a{s}") for s in range(k + 1)],
         *[summed(with_bonus, s).alias(f"ap{s}") for s in range(k + 1)],
     )
@@ -151,24 +170,69 @@ def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RU
                 (_inverted(a, w, k) - hit).alias("pairs"),
             )
         )
-    return per_pick.select("pick_key", "tickets", F.array(*items).alias("patterns"))
+    return sums.select(*by, F.array(*items).alias("patterns"))
+
+
+def pick_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each pick, how many window rows give each of the 2 (k + 1) patterns.
+
+    ``picks`` has pick_key, white_sorted (k distinct whites in range), pb and
+    tickets.  Returns pick_key, tickets and ``patterns``: an array of
+    (white_matches, pb_match, pairs), best pattern first, covering every
+    pattern (pairs may be 0).
+    """
+    return _patterns(_counted_subsets(picks, window, rules), ["pick_key", "tickets"], F.lit(1).cast("long"), rules)
+
 
+def best_patterns(picks: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each pick's best pattern over the window rows: pick_key, tickets, white_matches and pb_match.
 
-def best_pattern(patterns: Column) -> Column:
-    """The best pattern with at least one pair, or (0, 'No PB') when there is none."""
-    reached = F.filter(patterns, lambda p: p["pairs"] > 0)
-    return F.coalesce(
-        F.get(reached, 0),
-        F.struct(F.lit(0).alias("white_matches"), F.lit(NO_PB_LABEL).alias("pb_match"), F.lit(0).cast("long").alias("pairs")),
+    ``picks`` is as for ``pick_patterns``.  Without any row the best is (0, 'No PB').
+    """
+    k, base = rules.picks, rules.white_pool + 1
+    # One bit for each bonus number, in as many integers as the pool needs.
+    words = [
+        F.bit_or(F.when(F.col("pb").between(first, min(first + BITS, rules.bonus_pool + 1) - 1),
+                        F.expr(f"shiftleft(1L, pb - {first})")).otherwise(F.lit(0).cast("long")))
+        for first in range(1, rules.bonus_pool + 1, BITS)
+    ]
+    drawn = reliable_checkpoint(_draw_subsets(window, rules).groupBy("key").agg(F.array(*words).alias("bonuses")))
+    # Patterns in order: twice the white matches, and one more for a bonus hit.
+    size = sum((F.col("key") >= base**s).cast("int") for s in range(k))
+    hit = F.expr(f"shiftright(bonuses[int((pb - 1) div {BITS})], (pb - 1) % {BITS}) & 1").cast("int")
+    is_small = F.col("key") < base ** _small_size(rules, SMALL_BIT_KEYS)
+    subs = _pick_subsets(picks, rules)
+    if fits(drawn, BROADCAST_ROWS):
+        joined = subs.join(F.broadcast(drawn), "key")
+    else:
+        joined = subs.filter(is_small).join(F.broadcast(drawn.filter(is_small)), "key")
+        joined = joined.unionByName(subs.filter(~is_small).join(drawn.filter(~is_small), "key"))
+    reached = joined.select("pick_key", "tickets", (size * 2 + hit).alias("best"))
+    # Without any draw row no subset is found, and the pick itself stands for no match.
+    reached = reached.unionByName(picks.select("pick_key", "tickets", F.lit(0).alias("best")))
+    best = reached.groupBy("pick_key").agg(F.max("tickets").alias("tickets"), F.max("best").alias("best"))
+    return best.select(
+        "pick_key",
+        "tickets",
+        F.expr("int(best div 2)").alias("white_matches"),
+        F.when(F.col("best") % 2 == 1, F.lit(PB_LABEL)).otherwise(F.lit(NO_PB_LABEL)).alias("pb_match"),
     )
 
 
 def _picks(tickets: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Valid tickets (with their pick key) and their picks; the picks are
-    checkpointed, since every later step (size checks, hot keys, scoring)
-    reads them."""
-    valid = valid_tickets(tickets, rules).withColumn("pick_key", pick_key(rules))
-    return valid, reliable_checkpoint(pick_table(valid, rules))
+    """Valid tickets (ticket_id, pick_key) and their picks, both checkpointed, since every later step reads them.
+
+    A ticket's numbers travel as its pick key, which is all that is needed to tell them again.
+    """
+    numbers = tickets.where(failed_rule(rules).isNull()).select("ticket_id", F.array_sort("white").alias("white_sorted"), "pb")
+    valid = reliable_checkpoint(distinct_tickets(numbers.select("ticket_id", pick_key(rules).alias("pick_key"))))
+    counted = reliable_checkpoint(valid.groupBy("pick_key").agg(F.count(F.lit(1)).alias("tickets")))
+    whites, base = F.expr(f"pick_key div {rules.bonus_pool + 1}"), rules.white_pool + 1
+    digits = [F.expr(f"int(whites div {base**i}L % {base})") for i in reversed(range(rules.picks))]
+    decoded = F.struct(F.array(*digits).alias("white_sorted"), (F.col("pick_key") % (rules.bonus_pool + 1)).cast("int").alias("pb"))
+    # Spark does not move work through a generator, so the numbers are worked out once for all subsets.
+    picks = counted.withColumn("whites", whites).select("pick_key", "tickets", F.inline(F.array(decoded)))
+    return valid, picks
 
 
 def _per_ticket(valid: DataFrame, picks: DataFrame, pick_results: DataFrame) -> DataFrame:
@@ -179,15 +243,29 @@ def _per_ticket(valid: DataFrame, picks: DataFrame, pick_results: DataFrame) ->
     )
 
 
-def backtest_best_match(tickets: DataFrame, draws: DataFrame, n: int | None = 365,
-                        rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each valid ticket's best (white_matches, pb_match) over the latest ``n`` draws (``None``: all)."""
+@dataclass(frozen=True)
+class ScoredTickets:
+    """Valid tickets (ticket_id, pick_key) and the best pattern of each pick."""
+
+    valid: DataFrame
+    best: DataFrame
+
+
+def score_tickets(tickets: DataFrame, draws: DataFrame, n: int | None = 365, rules: Rules = DEFAULT_RULES) -> ScoredTickets:
+    """The tickets scored over the latest ``n`` draws, for several results from one pass."""
     valid, picks = _picks(tickets, rules)
-    scored = pick_patterns(picks, draw_window(draws, n), rules)
-    best = scored.select("pick_key", best_pattern(F.col("patterns")).alias("best"))
-    return _per_ticket(valid, picks, best).select(
-        "ticket_id", F.col("best.white_matches").alias("white_matches"), F.col("best.pb_match").alias("pb_match")
-    )
+    return ScoredTickets(valid, reliable_checkpoint(best_patterns(picks, draw_window(draws, n), rules)))
+
+
+def backtest_best_match(tickets: DataFrame, draws: DataFrame, n: int | None = 365,
+                        rules: Rules = DEFAULT_RULES, scored: ScoredTickets | None = None) -> DataFrame:
+    """Each valid ticket's best (white_matches, pb_match) over the latest ``n`` draws (``None``: all).
+
+    ``scored`` is what ``score_tickets`` gave for the same arguments, if it is at hand.
+    """
+    scored = scored or score_tickets(tickets, draws, n, rules)
+    best = scored.best.drop("tickets")
+    return _per_ticket(scored.valid, scored.best, best).select("ticket_id", "white_matches", "pb_match")
 
 
 def ticket_pattern_counts(tickets: DataFrame, draws: DataFrame, n: int | None = 365,
@@ -226,14 +304,12 @@ def distribution_from_best(best: DataFrame) -> DataFrame:
 
 
 def best_match_distribution(tickets: DataFrame, draws: DataFrame, n: int | None = 365,
-                            rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How many valid tickets reach each best pattern over the latest draws, with percentages."""
-    _, picks = _picks(tickets, rules)
-    scored = pick_patterns(picks, draw_window(draws, n), rules)
-    best = scored.select(best_pattern(F.col("patterns")).alias("b"), "tickets").select(
-        F.col("b.white_matches").alias("white_matches"), F.col("b.pb_match").alias("pb_match"), "tickets"
-    )
-    return distribution_from_best(best)
+                            rules: Rules = DEFAULT_RULES, scored: ScoredTickets | None = None) -> DataFrame:
+    """How many valid tickets reach each best pattern over the latest draws, with percentages.
+
+    ``scored`` is as for ``backtest_best_match``.
+    """
+    return distribution_from_best((scored or score_tickets(tickets, draws, n, rules)).best)
 
 
 def pattern_table(spark, rules: Rules = DEFAULT_RULES) -> DataFrame:
