@@ -327,12 +327,9 @@ def match_pattern_audit(tickets: DataFrame, draws: DataFrame, n: int | None = 36
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ticket-by-draw pairs in each pattern beside its exact probability, odds and expected count."""
     _, picks = _picks(tickets, rules)
-    scored = pick_patterns(picks, draw_window(draws, n), rules)
-    observed = (
-        scored.select("tickets", F.explode("patterns").alias("p"))
-        .groupBy(F.col("p.white_matches").alias("white_matches"), F.col("p.pb_match").alias("pb_match"))
-        .agg(F.sum(F.col("tickets") * F.col("p.pairs")).alias("pairs"))
-    )
+    # The counts add up over all tickets, so no pick needs its own.
+    scored = _patterns(_counted_subsets(picks, draw_window(draws, n), rules), [], F.col("tickets"), rules)
+    observed = scored.select(F.inline("patterns"))
     table = pattern_table(draws.sparkSession, rules)
     # Both sides have at most 2 (k + 1) rows.
     joined = F.broadcast(table).join(observed, ["white_matches", "pb_match"], "left").withColumn(
