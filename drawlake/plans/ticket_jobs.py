@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.operators.backtest import backtest_best_match, best_match_distribution
+from drawlake.operators.backtest import backtest_best_match, best_match_distribution, score_tickets
 from drawlake.operators.matching import match_exact
 from drawlake.operators.settle import settle_tickets
 from drawlake.operators.tickets import distinct_tickets, failed_rule, invalid_tickets
@@ -27,8 +27,9 @@ def backtest_ticket_table(tickets: DataFrame, draws: DataFrame, best_path: str,
     """Quarantine invalid tickets, store each valid ticket's best pattern and the pattern distribution."""
     spark = tickets.sparkSession
     invalid_tickets(tickets, rules).write.mode("overwrite").parquet(quarantine_path)
-    backtest_best_match(tickets, draws, n, rules).write.mode("overwrite").parquet(best_path)
-    best_match_distribution(tickets, draws, n, rules).write.mode("overwrite").parquet(distribution_path)
+    scored = score_tickets(tickets, draws, n, rules)
+    backtest_best_match(tickets, draws, n, rules, scored).write.mode("overwrite").parquet(best_path)
+    best_match_distribution(tickets, draws, n, rules, scored).write.mode("overwrite").parquet(distribution_path)
     return spark.read.parquet(best_path)
 
 
